@@ -71,7 +71,9 @@ def touched_date_set(payments: DataFrame, watermark: dt.date) -> DataFrame:
 def restage(payments: DataFrame, dates: DataFrame) -> DataFrame:
     """Rows of ``payments`` whose payment date is in ``dates`` (a semi join on a
     broadcast date set, which also prunes date partitions of a partitioned scan)."""
-    return payments.join(broadcast_if_small(dates, MAX_TOUCHED_DATES), "payment_date", "left_semi")
+    return payments.join(broadcast_if_small(dates, MAX_TOUCHED_DATES), "payment_date", "left_semi").select(
+        *payments.columns
+    )
 
 
 def restaged_payments(payments: DataFrame, watermark: dt.date) -> DataFrame:
