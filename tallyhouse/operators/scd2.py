@@ -21,9 +21,14 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import attrs_differ, attrs_struct, is_placeholder, open_end, row_fingerprint
 from tallyhouse.operators.keys import max_key, number_large
 from tallyhouse.operators.validation import valid_snapshots
-from tallyhouse.schema import MERCHANT_ATTRS, MERCHANT_COLUMNS, MERCHANT_DIM_COLUMNS, OPEN_END
+from tallyhouse.schema import MERCHANT_ATTRS, MERCHANT_COLUMNS, MERCHANT_DIM_COLUMNS
+
+
+
+def _attrs_desc() -> list:
+    """Attributes descending with nulls last: the tie order of same-day snapshots."""
+    return [F.col(n).desc_nulls_last() for n in MERCHANT_ATTRS]
 
-ATTR_ORDER_DESC = [F.col(n).desc_nulls_last() for n in MERCHANT_ATTRS]
 VERSION_COLUMNS = ("merchant_pk", "merchant_id", *MERCHANT_ATTRS, "from_date", "to_date")
 
 
@@ -51,7 +56,7 @@ def latest_snapshot(snapshots: DataFrame) -> DataFrame:
 
 def snapshot_rank(snapshots: DataFrame) -> DataFrame:
     """Number each merchant's dated snapshots from 1, newest first."""
-    w = Window.partitionBy("merchant_id").orderBy(F.col("ingestion_date").desc(), *ATTR_ORDER_DESC)
+    w = Window.partitionBy("merchant_id").orderBy(F.col("ingestion_date").desc(), *_attrs_desc())
     return dated_snapshots(snapshots).select(*MERCHANT_COLUMNS, F.row_number().over(w).alias("rn"))
 
 
