@@ -58,9 +58,25 @@ def resolve_pairs(pairs: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
-def attach_keys(rows: DataFrame, resolved: DataFrame, methods: DataFrame, statuses: DataFrame) -> DataFrame:
-    """Rows with merchant, method and status keys (method/status null when unknown)."""
-    with_merchant = lookup_join(rows, resolved.select("merchant_id", "payment_date", "merchant_fk"), ["merchant_id", "payment_date"], "left")
+def hot_pairs(pairs: DataFrame, share: float = 0.01) -> DataFrame:
+    """(merchant_id, payment_date) pairs holding at least ``share`` of all rows.
+
+    At most ``1 / share`` pairs qualify, so the result is small by construction.
+    """
+    total = pairs.agg(F.sum("pair_rows").alias("n")).first()["n"] or 0
+    return pairs.where(F.col("pair_rows") >= max(1, int(total * share))).select("merchant_id", "payment_date")
+
+
+def attach_keys(
+    rows: DataFrame, resolved: DataFrame, methods: DataFrame, statuses: DataFrame, hot: DataFrame | None = None
+) -> DataFrame:
+    """Rows with merchant, method and status keys (method/status null when unknown).
+
+    ``hot`` names (merchant_id, payment_date) pairs to spread over salted tasks.
+    """
+    with_merchant = lookup_join(
+        rows, resolved.select("merchant_id", "payment_date", "merchant_fk"), ["merchant_id", "payment_date"], "left", hot
+    )
     m = methods.select(F.col("payment_method_name").alias("payment_method"), "payment_method_pk")
     s = statuses.select(F.col("payment_status_name").alias("status"), "payment_status_pk")
     return (

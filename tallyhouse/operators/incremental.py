@@ -12,14 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.operators.validation import valid_payments
 from tallyhouse.schema import INITIAL_WATERMARK, PAYMENT_COLUMNS, PAYMENTS_CONTROL_NAME
 
-# Touched dates are calendar days, so even decades of late data stay far below this.
-MAX_TOUCHED_DATES = 1_000_000
-
-
 def read_watermark(control: DataFrame, table_name: str = PAYMENTS_CONTROL_NAME) -> dt.date:
     """Date part of ``to_ts`` of the control row for ``table_name``.
 
@@ -69,9 +64,13 @@ def touched_date_set(payments: DataFrame, watermark: dt.date) -> DataFrame:
 
 
 def restage(payments: DataFrame, dates: DataFrame) -> DataFrame:
-    """Rows of ``payments`` whose payment date is in ``dates`` (a semi join on a
-    broadcast date set, which also prunes date partitions of a partitioned scan)."""
-    return payments.join(broadcast_if_small(dates, MAX_TOUCHED_DATES), "payment_date", "left_semi").select(
+    """Rows of ``payments`` whose payment date is in ``dates``.
+
+    ``dates`` holds distinct calendar days, at most 366 per year that the data
+    spans, so it is broadcast without counting it first; the semi join then runs
+    map-side and prunes date partitions of a partitioned scan.
+    """
+    return payments.join(F.broadcast(dates), "payment_date", "left_semi").select(
         *payments.columns
     )
 

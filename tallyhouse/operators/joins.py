@@ -1,8 +1,10 @@
 """Join helpers that keep a broadcast behind a size check and spread hot keys.
 
 Broadcasting is only safe for a side whose size is known to be small, so
-:func:`broadcast_if_small` counts at most ``max_rows + 1`` rows before deciding;
-above the bound the join is left to Spark (sort-merge, with AQE's skew split).
+:func:`broadcast_if_small` counts at most ``max_rows + 1`` rows of a cheap input
+(a stored lookup table) before deciding; above the bound the join is left to
+Spark (sort-merge, with AQE's skew split). Derived lookups are left to Spark's own
+size check: the planner's estimate, and under AQE the measured shuffle size.
 
 :func:`salted_join` handles a key that holds a large share of the big side (one
 merchant may carry a third of all payments): rows of hot keys are spread over
@@ -81,13 +83,16 @@ def lookup_join(
     small: DataFrame,
     keys: Sequence[str],
     how: str = "left",
-    max_rows: int = BROADCAST_MAX_ROWS,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Join a large input to a lookup keyed by ``keys`` (at most one row per key).
 
-    A lookup within the bound is broadcast, which no skew can hurt. A larger one
-    is joined with hot keys salted.
+    Without ``hot`` this is a plain equi-join: Spark broadcasts the lookup when its
+    estimated or, under AQE, measured size is below the broadcast threshold, and
+    otherwise sort-merge joins with skewed partitions split at runtime. Counting a
+    derived lookup up front would run its whole plan twice. When the caller
+    already knows the hot keys (from counts it has materialised), they are salted.
     """
-    if is_small(small, max_rows):
-        return big.join(F.broadcast(small), list(keys), how)
-    return salted_join(big, small, keys, how)
+    if hot is None:
+        return big.join(small, list(keys), how)
+    return salted_join(big, small, keys, how, hot=hot)

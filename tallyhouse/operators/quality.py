@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import open_end
-from tallyhouse.operators.joins import broadcast_if_small, lookup_join
+from tallyhouse.operators.joins import lookup_join
 
 # (fact key, dimension, dimension key)
 FACT_REFERENCES = (
@@ -106,7 +106,7 @@ def constraint_report(facts: DataFrame, dim: DataFrame, methods: DataFrame, stat
     parts = [_rule(_count_repeated(facts, "payment_id"), "posted_payments", "payment_id_unique")]
     for fk, dim_name, pk in FACT_REFERENCES:
         missing = _missing_keys(facts, fk, dims[dim_name], pk)
-        counted = facts.select(fk).join(broadcast_if_small(missing), fk).agg(F.count(F.lit(1)).alias("violations"))
+        counted = facts.select(fk).join(missing, fk).agg(F.count(F.lit(1)).alias("violations"))
         parts.append(_rule(counted, "posted_payments", f"{fk}_exists"))
     parts.append(_rule(_count_repeated(dim, "merchant_pk"), "merchant_versions", "merchant_pk_unique"))
     parts.append(
