@@ -47,6 +47,13 @@ QUARANTINE_MERCHANT_SCHEMA = T.StructType(
     MERCHANT_FEED_SCHEMA.fields + [T.StructField("reasons", T.ArrayType(T.StringType()))]
 )
 
+_LINE_KEY = [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())]
+FEED_PAYMENT_SCHEMA = T.StructType(_LINE_KEY + PAYMENT_FEED_SCHEMA.fields)
+FEED_MERCHANT_SCHEMA = T.StructType(_LINE_KEY + MERCHANT_FEED_SCHEMA.fields)
+FEED_REJECT_SCHEMA = T.StructType(
+    _LINE_KEY + [T.StructField("line", T.StringType()), T.StructField("reasons", T.ArrayType(T.StringType()))]
+)
+
 # Versioned tables of a warehouse and their schemas.
 VERSIONED = {
     "staging_payments": PAYMENT_FEED_SCHEMA,
@@ -57,6 +64,9 @@ VERSIONED = {
     "dim_payment_method": METHOD_SCHEMA,
     "dim_payment_status": STATUS_SCHEMA,
     "dim_merchant": MERCHANT_DIM_SCHEMA,
+    "feed_payments": FEED_PAYMENT_SCHEMA,
+    "feed_merchants": FEED_MERCHANT_SCHEMA,
+    "feed_rejects": FEED_REJECT_SCHEMA,
 }
 FACT_TABLE = "fact_payments"
 
