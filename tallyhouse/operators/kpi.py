@@ -208,13 +208,26 @@ def top_merchants(scorecard: DataFrame, k: int) -> DataFrame:
     )
 
 
+def answer_tables(facts: DataFrame, dim: DataFrame, statuses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What answering requests needs: per-merchant suffix totals and the known ids."""
+    suffix = _suffix_sums(daily_merchant_totals(facts, dim, statuses))
+    known = dim.select("merchant_id").distinct().withColumn("found", F.lit(True))
+    return suffix, known
+
+
 def answer_requests(requests: DataFrame, facts: DataFrame, dim: DataFrame, statuses: DataFrame) -> DataFrame:
-    """Answer logged KPI requests as the API would, for each request's own day.
+    """Answer logged KPI requests as the API would, for each request's own day."""
+    suffix, known = answer_tables(facts, dim, statuses)
+    return answer_with(requests, suffix, known)
+
+
+def answer_with(requests: DataFrame, suffix: DataFrame, known: DataFrame) -> DataFrame:
+    """Answer requests from precomputed :func:`answer_tables`.
 
     Distinct (merchant_id, as_of) questions are answered by an as-of lookup into
-    per-merchant suffix totals: questions and daily rows are ordered together per
-    merchant and each question takes the totals of the first fact date on or after
-    its window start. Unknown merchants get ``found = false`` and no value.
+    the per-merchant suffix totals: questions and daily rows are ordered together
+    per merchant and each question takes the totals of the first fact date on or
+    after its window start. Unknown merchants get ``found = false`` and no value.
     """
     asked = requests.select(
         "request_id",
@@ -223,8 +236,6 @@ def answer_requests(requests: DataFrame, facts: DataFrame, dim: DataFrame, statu
         F.create_map(*[x for kv in ROUTE_KPIS.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])[F.col("route")].alias("kpi"),
     )
     questions = asked.select("merchant_id", "as_of").distinct()
-    known = dim.select("merchant_id").distinct().withColumn("found", F.lit(True))
-    suffix = _suffix_sums(daily_merchant_totals(facts, dim, statuses))
     nulls = [F.lit(None).cast(t).alias(k) for k, t in zip(KPI_COLUMNS, ("bigint", "bigint", MONEY_SUM, MONEY_SUM))]
     events = suffix.select("merchant_id", F.col("payment_date").alias("_key"), F.lit(0).alias("_kind"), F.lit(None).cast("date").alias("as_of"), *KPI_COLUMNS).unionByName(
         questions.select("merchant_id", window_start(F.col("as_of")).alias("_key"), F.lit(1).alias("_kind"), "as_of", *nulls)
@@ -249,6 +260,4 @@ def answer_requests(requests: DataFrame, facts: DataFrame, dim: DataFrame, statu
             F.when(rej > 0, F.col("rejected_payments_amount").cast("string")).otherwise(F.lit("0")),
         )
     )
-    return joined.select(
-        "request_id", "as_of", found.alias("found"), "kpi", F.when(found, value).alias("value")
-    )
+    return joined.select("request_id", "as_of", found.alias("found"), "kpi", F.when(found, value).alias("value"))
