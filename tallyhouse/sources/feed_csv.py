@@ -51,7 +51,7 @@ def read_feed_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     Each file is read whole by one task so that its lines can be numbered; a
     large drop should arrive as many files, which are read in parallel.
     """
-    files = spark.read.option("wholetext", True).text(paths).select(
+    files = spark.read.text(paths, wholetext=True).select(
         F.regexp_extract(F.input_file_name(), r"([^/]*)$", 1).alias("file_name"), F.col("value")
     )
     lines = files.select("file_name", F.posexplode(F.split(F.col("value"), r"\r?\n", -1)).alias("pos", "line"))
