@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import is_placeholder
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.operators.keys import max_key, number_large
+from tallyhouse.operators.keys import max_key, number_rows
 from tallyhouse.schema import FACT_COLUMNS, MERCHANT_ATTRS, MERCHANT_DIM_COLUMNS, UNKNOWN
 
 NO_MERCHANT = -1
@@ -58,12 +58,10 @@ def resolve_pairs(pairs: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
-def hot_pairs(pairs: DataFrame, share: float = 0.01) -> DataFrame:
-    """(merchant_id, payment_date) pairs holding at least ``share`` of all rows.
-
-    At most ``1 / share`` pairs qualify, so the result is small by construction.
+def hot_pairs(pairs: DataFrame, total: int, share: float = 0.01) -> DataFrame:
+    """(merchant_id, payment_date) pairs holding at least ``share`` of the ``total``
+    rows. At most ``1 / share`` pairs qualify, so the result is small by construction.
     """
-    total = pairs.agg(F.sum("pair_rows").alias("n")).first()["n"] or 0
     return pairs.where(F.col("pair_rows") >= max(1, int(total * share))).select("merchant_id", "payment_date")
 
 
@@ -130,7 +128,7 @@ def placeholder_rows(dim: DataFrame, spans: DataFrame) -> DataFrame:
         F.col("max_payment_date").alias("to_date"),
         F.lit(True).alias("is_new"),
     )
-    fresh = number_large(fresh, ["merchant_id"], max_key(dim, "merchant_pk"), "merchant_pk")
+    fresh = number_rows(fresh, ["merchant_id"], max_key(dim, "merchant_pk"), "merchant_pk")
     return widened.unionByName(fresh.select("merchant_pk", "merchant_id", "from_date", "to_date", "is_new"))
 
 

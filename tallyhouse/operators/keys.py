@@ -30,6 +30,22 @@ def number_small(df: DataFrame, order: Sequence[str | Column], base: int, name:
     return df.withColumn(name, (F.lit(base) + F.row_number().over(w)).cast("bigint"))
 
 
+# Up to this many new members are numbered in one task; beyond it, by partition.
+SMALL_SET_ROWS = 1_000_000
+
+
+def number_rows(df: DataFrame, order: Sequence[str], base: int, name: str) -> DataFrame:
+    """Number ``df`` ``base + 1, ...`` in ``order``, choosing the plan by size.
+
+    The set is materialised once (a lineage cut), counted, and numbered in one
+    task when it is small, else partition by partition.
+    """
+    materialised = cut_lineage(df)
+    if materialised.limit(SMALL_SET_ROWS + 1).count() <= SMALL_SET_ROWS:
+        return number_small(materialised, [F.col(c) for c in order], base, name)
+    return number_large(materialised, order, base, name)
+
+
 def number_large(df: DataFrame, order: Sequence[str], base: int, name: str, partitions: int | None = None) -> DataFrame:
     """Number any set ``base + 1, ...`` in ``order`` without a single-task sort.
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import attrs_differ, attrs_struct, is_placeholder, open_end, row_fingerprint
-from tallyhouse.operators.keys import max_key, number_large
+from tallyhouse.operators.keys import max_key, number_rows
 from tallyhouse.operators.validation import valid_snapshots
 from tallyhouse.schema import MERCHANT_ATTRS, MERCHANT_COLUMNS, MERCHANT_DIM_COLUMNS
 
@@ -105,7 +105,7 @@ def versions_from_snapshots(reduced: DataFrame) -> DataFrame:
 def merge_snapshots(snapshots: DataFrame) -> DataFrame:
     """The merchant history from snapshots alone, keys from 1 by (merchant_id, from_date)."""
     chained = versions_from_snapshots(reduce_snapshots(snapshots))
-    return number_large(chained, ["merchant_id", "from_date"], 0, "merchant_pk").select(*VERSION_COLUMNS)
+    return number_rows(chained, ["merchant_id", "from_date"], 0, "merchant_pk").select(*VERSION_COLUMNS)
 
 
 def newest_versions(dim: DataFrame) -> DataFrame:
@@ -155,7 +155,12 @@ def new_merchants(dim: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
 
 
-def merge_incremental(dim: DataFrame, snapshots: DataFrame, run_ts: dt.datetime) -> DataFrame:
+def merge_incremental(
+    dim: DataFrame,
+    snapshots: DataFrame,
+    run_ts: dt.datetime,
+    key_order: tuple[str, ...] = ("merchant_id", "from_date"),
+) -> DataFrame:
     """Merge staged snapshots into an existing dimension; returns the whole dimension.
 
     Per known merchant the newest version N is the anchor: snapshots dated before
@@ -167,7 +172,8 @@ def merge_incremental(dim: DataFrame, snapshots: DataFrame, run_ts: dt.datetime)
     both audit times on added rows.
 
     The result carries ``_change`` ('closed', 'corrected', 'added' or null) so that
-    callers can report what moved.
+    callers can report what moved. ``key_order`` is the order in which added
+    versions take their keys.
     """
     run_ts_col = F.lit(run_ts).cast("timestamp_ntz")
     dim = dim.select(*MERCHANT_DIM_COLUMNS)
@@ -213,7 +219,7 @@ def merge_incremental(dim: DataFrame, snapshots: DataFrame, run_ts: dt.datetime)
 
     unknown = reduced.join(dim.select("merchant_id").distinct(), "merchant_id", "left_anti")
     added = added_known.unionByName(versions_from_snapshots(unknown))
-    added = number_large(added, ["merchant_id", "from_date"], max_key(dim, "merchant_pk"), "merchant_pk").select(
+    added = number_rows(added, list(key_order), max_key(dim, "merchant_pk"), "merchant_pk").select(
         *VERSION_COLUMNS,
         run_ts_col.alias("date_created"),
         run_ts_col.alias("data_modified"),
@@ -239,6 +245,22 @@ def merge_incremental(dim: DataFrame, snapshots: DataFrame, run_ts: dt.datetime)
     return existing.unionByName(added)
 
 
+def merge_day_by_day_at_once(dim: DataFrame, snapshots: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """The dimension that daily runs would leave after applying the snapshots one
+    ingestion day at a time, computed in one pass.
+
+    A daily run changes only the merchants that sent a snapshot that day, and
+    what it does to one merchant depends only on that merchant's newest version:
+    the day's snapshot is ignored when older, corrects it when dated on its start,
+    or is appended when it differs. Folding the days of one merchant in order is
+    therefore exactly the windowed chain of :func:`merge_incremental`, computed for
+    all merchants at once. The one thing the sequence of runs adds is key order:
+    a run numbers its new versions after all earlier ones, by merchant, so keys
+    follow (from_date, merchant_id), from_date being the day that added them.
+    """
+    return merge_incremental(dim, snapshots, run_ts, key_order=("from_date", "merchant_id"))
+
+
 def closed_versions(before: DataFrame, after: DataFrame) -> DataFrame:
     """Existing versions whose end or attributes changed in a merge."""
     a = after.select(

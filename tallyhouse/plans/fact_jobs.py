@@ -86,9 +86,9 @@ def load_fact_increment(spark: SparkSession, root: str, run_ts: dt.datetime = DE
     wh = _seeded(spark, root)
     report = pipeline.RunReport()
     payments = t.payments(spark, root)
-    w = inc.read_watermark(wh.read("load_control"))
-    pipeline.load_lookups(wh, inc.valid_restaged(payments, w), run_ts, report)
-    pipeline.load_facts(wh, payments, run_ts, report)
+    restaged = pipeline.restage_for_run(wh, payments)
+    pipeline.load_lookups(wh, restaged, run_ts, report)
+    pipeline.load_facts(wh, payments, run_ts, report, restaged=restaged)
     return wh.read_facts()
 
 

@@ -25,7 +25,8 @@ DEFAULT_RUN_TS = dt.datetime(2024, 4, 5)
 
 
 def merge_day_by_day(wh: Warehouse, snapshots: DataFrame, run_ts: dt.datetime) -> None:
-    """Apply valid snapshots to the stored dimension one ingestion day at a time.
+    """Apply valid snapshots to the stored dimension one ingestion day at a time,
+    writing one dimension version per day, as separate daily runs would.
 
     A snapshot dated before its merchant's newest stored version is ignored by
     every step, so such snapshots are dropped first and only the remaining days
@@ -44,11 +45,14 @@ def merge_day_by_day(wh: Warehouse, snapshots: DataFrame, run_ts: dt.datetime) -
 
 
 def scd2_batch_by_batch(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """The merchant dimension after applying staged snapshots one day at a time."""
-    wh = Warehouse(spark, fresh_dir(spark, "warehouse"))
-    wh.create_if_missing("dim_merchant", t.versions(spark, root))
-    merge_day_by_day(wh, t.snapshots(spark, root), run_ts)
-    return wh.read("dim_merchant").select(*scd2.VERSION_COLUMNS)
+    """The merchant dimension after applying staged snapshots one day at a time.
+
+    Daily runs are independent per merchant, so their combined effect is computed
+    in one pass (see :func:`tallyhouse.operators.scd2.merge_day_by_day_at_once`);
+    :func:`merge_day_by_day` runs them literally, one stored version per day.
+    """
+    merged = scd2.merge_day_by_day_at_once(t.versions(spark, root), t.snapshots(spark, root), run_ts)
+    return merged.select(*scd2.VERSION_COLUMNS)
 
 
 def load_day_by_day(wh: Warehouse, payments: DataFrame, run_ts: dt.datetime) -> None:
@@ -60,9 +64,9 @@ def load_day_by_day(wh: Warehouse, payments: DataFrame, run_ts: dt.datetime) ->
     for d in days:
         visible = valid.where(F.col("ingestion_date").isNull() | (F.col("ingestion_date") <= F.lit(d)))
         report = pipeline.RunReport()
-        watermark = inc.read_watermark(wh.read("load_control"))
-        pipeline.load_lookups(wh, inc.valid_restaged(visible, watermark), run_ts, report)
-        pipeline.load_facts(wh, visible, run_ts, report)
+        restaged = pipeline.restage_for_run(wh, visible)
+        pipeline.load_lookups(wh, restaged, run_ts, report)
+        pipeline.load_facts(wh, visible, run_ts, report, restaged=restaged)
 
 
 def incremental_load_by_day(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:

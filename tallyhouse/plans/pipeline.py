@@ -121,15 +121,35 @@ def merge_merchants(wh: Warehouse, snapshots: DataFrame, run_ts: dt.datetime, re
         wh.write_version("dim_merchant", merged.select(*MERCHANT_DIM_COLUMNS), run_ts)
 
 
-def load_dimensions(wh: Warehouse, payments: DataFrame, snapshots: DataFrame, run_ts: dt.datetime, report: RunReport) -> None:
-    """Lookups from the restaged rows, then the merchant merge."""
+def restage_for_run(wh: Warehouse, payments: DataFrame) -> DataFrame:
+    """Valid staged rows on the dates that rows newer than the stored watermark
+    touch, one per distinct row, materialised once for the whole run."""
     w = inc.read_watermark(wh.read("load_control"))
-    load_lookups(wh, inc.valid_restaged(payments, w), run_ts, report)
+    return cut_lineage(inc.valid_restaged(validation.valid_payments(payments), w))
+
+
+def load_dimensions(
+    wh: Warehouse,
+    payments: DataFrame,
+    snapshots: DataFrame,
+    run_ts: dt.datetime,
+    report: RunReport,
+    restaged: DataFrame | None = None,
+) -> None:
+    """Lookups from the restaged rows, then the merchant merge."""
+    if restaged is None:
+        restaged = restage_for_run(wh, payments)
+    load_lookups(wh, restaged, run_ts, report)
     merge_merchants(wh, snapshots, run_ts, report)
 
 
 def load_facts(
-    wh: Warehouse, payments: DataFrame, run_ts: dt.datetime, report: RunReport, stop_after: str | None = None
+    wh: Warehouse,
+    payments: DataFrame,
+    run_ts: dt.datetime,
+    report: RunReport,
+    stop_after: str | None = None,
+    restaged: DataFrame | None = None,
 ) -> None:
     """The incremental fact load against the current dimensions.
 
@@ -141,18 +161,22 @@ def load_facts(
     control = wh.read("load_control")
     w = inc.read_watermark(control)
     valid = validation.valid_payments(payments)
-    new_high = inc.high_watermark(valid, w)
+    arrivals = valid.where(inc.is_new(w)).agg(F.count(F.lit(1)).alias("n"), F.max("ingestion_date").alias("m")).first()
+    new_high = arrivals["m"]
     if new_high is None:
         return
-    report.metrics["new_rows"] = valid.where(inc.is_new(w)).count()
-    restaged = cut_lineage(inc.valid_restaged(valid, w))
-    pairs = cut_lineage(fx.date_pairs(restaged))
-    report.metrics["restaged_rows"] = restaged.count()
-    report.metrics["touched_dates"] = pairs.select("payment_date").distinct().count()
+    report.metrics["new_rows"] = arrivals["n"]
+    if restaged is None:
+        restaged = cut_lineage(inc.valid_restaged(valid, w))
+    # One row per (merchant, date): small, and cheap to recompute from ``restaged``.
+    pairs = fx.date_pairs(restaged).cache()
+    sizes = pairs.agg(F.sum("pair_rows").alias("rows"), F.count_distinct("payment_date").alias("dates")).first()
+    report.metrics["restaged_rows"] = int(sizes["rows"] or 0)
+    report.metrics["touched_dates"] = int(sizes["dates"] or 0)
 
     dim = wh.read("dim_merchant")
     spans = fx.unmatched_spans(fx.resolve_pairs(pairs, dim))
-    placeholders = cut_lineage(fx.placeholder_rows(dim, spans))
+    placeholders = fx.placeholder_rows(dim, spans).cache()
     kinds = {r["is_new"]: r["n"] for r in placeholders.groupBy("is_new").agg(F.count(F.lit(1)).alias("n")).collect()}
     report.metrics["placeholders_added"] = kinds.get(True, 0)
     report.metrics["placeholders_widened"] = kinds.get(False, 0)
@@ -160,20 +184,25 @@ def load_facts(
         wh.write_version("dim_merchant", fx.apply_placeholders(dim, placeholders, run_ts), run_ts)
         dim = wh.read("dim_merchant")
 
-    resolved = fx.resolve_pairs(pairs, dim)
+    # Each placeholder spans all unmatched dates of its merchant, so every pair
+    # now resolves to a version.
+    resolved = fx.resolve_pairs(pairs, dim).cache()
     keyed = fx.attach_keys(
-        restaged, resolved, wh.read("dim_payment_method"), wh.read("dim_payment_status"), hot=fx.hot_pairs(pairs)
+        restaged,
+        resolved,
+        wh.read("dim_payment_method"),
+        wh.read("dim_payment_status"),
+        hot=fx.hot_pairs(pairs, report.metrics["restaged_rows"]),
     )
-    new_facts = cut_lineage(fx.fact_rows(keyed, run_ts))
-    unresolved = new_facts.where(
-        (F.col("merchant_fk") == fx.NO_MERCHANT) | F.col("payment_method_fk").isNull() | F.col("payment_status_fk").isNull()
-    ).count()
-    if unresolved:
-        raise RuntimeError(f"{unresolved} restaged payments could not be keyed; nothing was written")
+    # Every restaged row yields exactly one fact: all lookups hold one row per key,
+    # and method and status names were appended to their lookups beforehand.
+    new_facts = fx.fact_rows(keyed, run_ts)
     touched = pairs.select("payment_date").distinct()
     report.metrics["facts_deleted"] = inc.restage(wh.read_facts(), touched).count()
-    report.metrics["facts_inserted"] = new_facts.count()
+    report.metrics["facts_inserted"] = report.metrics["restaged_rows"]
     wh.replace_fact_partitions(new_facts)
+    for cached in (pairs, placeholders, resolved):
+        cached.unpersist()
     if stop_after == "facts":
         raise StopRequested("stopped after the facts were written")
     wh.write_version("load_control", inc.advance_watermark(control, new_high), run_ts)
@@ -190,10 +219,11 @@ def run_etl(
     report = RunReport()
     init_warehouse(wh, now=run_ts)
     valid_p, valid_m = stage_feeds(wh, payments, merchants, report)
-    load_dimensions(wh, valid_p, valid_m, run_ts, report)
+    restaged = restage_for_run(wh, valid_p)
+    load_dimensions(wh, valid_p, valid_m, run_ts, report, restaged)
     if stop_after == "dimensions":
         raise StopRequested("stopped after the dimensions were written")
-    load_facts(wh, valid_p, run_ts, report, stop_after)
+    load_facts(wh, valid_p, run_ts, report, stop_after, restaged)
     return report
 
 

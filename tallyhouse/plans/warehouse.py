@@ -77,6 +77,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._versions: dict[str, tuple[int, str]] | None = None
 
     # -- manifest ---------------------------------------------------------
     @property
@@ -90,9 +91,15 @@ class Warehouse:
             return self.spark.createDataFrame([], MANIFEST_SCHEMA)
 
     def current_versions(self) -> dict[str, tuple[int, str]]:
-        """table name -> (version, path) of every registered table (a few rows)."""
-        rows = self.manifest().groupBy("table_name").agg(F.max(F.struct("version", "path")).alias("v")).collect()
-        return {r["table_name"]: (r["v"]["version"], r["v"]["path"]) for r in rows}
+        """table name -> (version, path) of every registered table.
+
+        Read from the manifest once per Warehouse object and then kept up to date
+        by this object's own writes (one writer per warehouse).
+        """
+        if self._versions is None:
+            rows = self.manifest().groupBy("table_name").agg(F.max(F.struct("version", "path")).alias("v")).collect()
+            self._versions = {r["table_name"]: (r["v"]["version"], r["v"]["path"]) for r in rows}
+        return dict(self._versions)
 
     def exists(self, name: str) -> bool:
         return name in self.current_versions()
@@ -120,6 +127,8 @@ class Warehouse:
         written_at = written_at or dt.datetime.now().replace(microsecond=0)
         row = self.spark.createDataFrame([(name, version, path, written_at)], MANIFEST_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(self.manifest_path)
+        self.current_versions()
+        self._versions[name] = (version, path)
 
     def create_if_missing(self, name: str, initial: DataFrame | None = None) -> bool:
         """Create ``name`` (empty, or from ``initial``) unless it exists; True if created."""
