@@ -71,26 +71,24 @@ def flag_rejected(grouped: DataFrame, statuses: DataFrame) -> DataFrame:
     )
 
 
-def _partial_totals(facts: DataFrame, keys: list[str]) -> DataFrame:
-    """Fact count and amount per ``keys`` plus status: the map-side reduction."""
-    return facts.groupBy(*keys, "payment_status_fk").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("payment_amount").cast(MONEY_SUM).alias("amt")
-    )
-
-
-def _kpi_aggs(n: str = "n", amt: str = "amt", rejected: str = "is_rejected") -> list[Column]:
+def _kpi_aggs() -> list[Column]:
+    rejected = F.col("is_rejected")
     return [
-        F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias("payments_count"),
-        F.coalesce(F.sum(F.when(F.col(rejected), F.col(n))), F.lit(0)).cast("bigint").alias("rejected_payments_count"),
-        money_sum(amt).alias("payments_amount"),
-        money_sum(F.when(F.col(rejected), F.col(amt))).alias("rejected_payments_amount"),
+        F.count(F.lit(1)).alias("payments_count"),
+        F.count_if(rejected).alias("rejected_payments_count"),
+        money_sum("payment_amount").alias("payments_amount"),
+        money_sum(F.when(rejected, F.col("payment_amount"))).alias("rejected_payments_amount"),
     ]
 
 
 def version_totals(facts: DataFrame, statuses: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """The four KPIs per ``merchant_fk`` (and any extra ``keys``) over ``facts``."""
+    """The four KPIs per ``merchant_fk`` (and any extra ``keys``) over ``facts``.
+
+    The rejected flag comes from a broadcast of the (one-row) rejected status,
+    joined map-side, so the facts are shuffled once, after a partial aggregate.
+    """
     keys = ["merchant_fk", *(keys or [])]
-    return flag_rejected(_partial_totals(facts, keys), statuses).groupBy(*keys).agg(*_kpi_aggs())
+    return flag_rejected(facts, statuses).groupBy(*keys).agg(*_kpi_aggs())
 
 
 def merchant_scorecard(facts: DataFrame, dim: DataFrame, statuses: DataFrame, as_of: dt.date) -> DataFrame:

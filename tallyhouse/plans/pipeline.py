@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +23,6 @@ from tallyhouse.operators import lookups, scd2, validation
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.plans.warehouse import FACT_TABLE, Warehouse
 from tallyhouse.schema import MERCHANT_DIM_COLUMNS
-from tallyhouse.session import cut_lineage
 from tallyhouse.sources import tables as t
 
 METRIC_NAMES = (
@@ -55,11 +55,18 @@ class RunReport:
 
 
 def seed_from_tables(wh: Warehouse, spark: SparkSession, data_root: str) -> None:
-    """Create a warehouse whose state is the one earlier loads left in ``data_root``."""
-    wh.create_if_missing("load_control", t.control(spark, data_root))
-    wh.create_if_missing("dim_payment_method", t.methods(spark, data_root))
-    wh.create_if_missing("dim_payment_status", t.statuses(spark, data_root))
-    wh.create_if_missing("dim_merchant", t.versions(spark, data_root))
+    """Create a warehouse whose state is the one earlier loads left in ``data_root``.
+
+    Control, lookup and merchant tables are registered where they are (they are
+    never written in place); the fact table is copied, partitioned by date.
+    """
+    for name, source in (
+        ("load_control", "load_control"),
+        ("dim_payment_method", "method_keys"),
+        ("dim_payment_status", "status_keys"),
+        ("dim_merchant", "merchant_versions"),
+    ):
+        wh.adopt(name, t.table_path(data_root, source))
     wh.create_if_missing(FACT_TABLE, t.facts(spark, data_root))
 
 
@@ -113,19 +120,25 @@ def load_lookups(wh: Warehouse, restaged: DataFrame, run_ts: dt.datetime, report
 
 def merge_merchants(wh: Warehouse, snapshots: DataFrame, run_ts: dt.datetime, report: RunReport) -> None:
     """SCD2-merge staged snapshots; write a new version only when something changed."""
-    merged = cut_lineage(scd2.merge_incremental(wh.read("dim_merchant"), snapshots, run_ts))
+    merged = scd2.merge_incremental(wh.read("dim_merchant"), snapshots, run_ts).persist(StorageLevel.MEMORY_AND_DISK)
     counts = {r["_change"]: r["n"] for r in merged.groupBy("_change").agg(F.count(F.lit(1)).alias("n")).collect()}
     report.metrics["merchant_versions_added"] = counts.get("added", 0)
     report.metrics["merchant_versions_changed"] = counts.get("closed", 0) + counts.get("corrected", 0)
     if report.metrics["merchant_versions_added"] or report.metrics["merchant_versions_changed"]:
         wh.write_version("dim_merchant", merged.select(*MERCHANT_DIM_COLUMNS), run_ts)
+    merged.unpersist()
 
 
 def restage_for_run(wh: Warehouse, payments: DataFrame) -> DataFrame:
     """Valid staged rows on the dates that rows newer than the stored watermark
-    touch, one per distinct row, materialised once for the whole run."""
+    touch, one per distinct row, kept for the whole run.
+
+    Its lineage is one scan, a broadcast semi join and a distinct, so it is
+    persisted rather than checkpointed: a lost block is recomputed from the
+    staged table, which the run never rewrites.
+    """
     w = inc.read_watermark(wh.read("load_control"))
-    return cut_lineage(inc.valid_restaged(validation.valid_payments(payments), w))
+    return inc.valid_restaged(validation.valid_payments(payments), w).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def load_dimensions(
@@ -167,7 +180,7 @@ def load_facts(
         return
     report.metrics["new_rows"] = arrivals["n"]
     if restaged is None:
-        restaged = cut_lineage(inc.valid_restaged(valid, w))
+        restaged = inc.valid_restaged(valid, w).persist(StorageLevel.MEMORY_AND_DISK)
     # One row per (merchant, date): small, and cheap to recompute from ``restaged``.
     pairs = fx.date_pairs(restaged).cache()
     sizes = pairs.agg(F.sum("pair_rows").alias("rows"), F.count_distinct("payment_date").alias("dates")).first()

@@ -111,7 +111,10 @@ class Warehouse:
         current = self.current_versions().get(name)
         if current is None:
             raise KeyError(f"table {name} does not exist in {self.root}")
-        return self.spark.read.schema(VERSIONED[name]).parquet(current[1])
+        # Read with the file's own types and cast, so adopted tables written by
+        # other tools (for example with zone-adjusted timestamps) read alike.
+        schema = VERSIONED[name]
+        return self.spark.read.parquet(current[1]).select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
     def write_version(self, name: str, df: DataFrame, written_at: dt.datetime | None = None) -> str:
         """Write ``df`` as the next version of ``name`` and make it current."""
@@ -130,6 +133,15 @@ class Warehouse:
         self.current_versions()
         self._versions[name] = (version, path)
 
+    def adopt(self, name: str, path: str) -> bool:
+        """Register an existing Parquet table at ``path`` as the first version of
+        ``name`` without copying it; later versions are written under the root.
+        Returns False when ``name`` already exists."""
+        if self.exists(name):
+            return False
+        self._register(name, 1, path, None)
+        return True
+
     def create_if_missing(self, name: str, initial: DataFrame | None = None) -> bool:
         """Create ``name`` (empty, or from ``initial``) unless it exists; True if created."""
         if self.exists(name):
@@ -165,15 +177,13 @@ class Warehouse:
             writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.fact_path)
 
 
-def layout_facts(df: DataFrame, partitions: int | None = None) -> DataFrame:
+def layout_facts(df: DataFrame) -> DataFrame:
     """Cluster facts by date and sort within a date by method and status keys.
 
-    Range partitioning on the date keeps each date in few files, so a date filter
-    reads few files; a very large date is split across tasks by the merchant key.
+    The rebalance hint shuffles rows by date so each date lands in few files (a
+    date filter then reads few files), while AQE splits a very large date over
+    several tasks and merges small ones; it needs no sampling pass over the input.
     """
-    spark = df.sparkSession
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return df.repartitionByRange(partitions, "payment_date", "merchant_fk").sortWithinPartitions(
+    return df.hint("rebalance", "payment_date").sortWithinPartitions(
         "payment_date", "payment_method_fk", "payment_status_fk"
     )

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import parse_feed_date
+from tallyhouse.session import cut_lineage
 from tallyhouse.schema import (
     MERCHANT_COLUMNS,
     MERCHANT_MAX_LENGTH,
@@ -157,12 +158,17 @@ def refused_lines(parsed: DataFrame) -> DataFrame:
 
 
 def stage_payments(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(good typed payment rows, refused payment lines)."""
-    parsed = parse_payment_lines(lines)
+    """(good typed payment rows, refused payment lines).
+
+    Lines are parsed once and materialised; both outputs are filters of that.
+    Filtering the unmaterialised parse would let the optimiser push the filter on
+    ``reasons`` below the projection and evaluate the tokeniser once per use.
+    """
+    parsed = cut_lineage(parse_payment_lines(lines))
     return staged_rows(parsed, PAYMENT_COLUMNS), refused_lines(parsed)
 
 
 def stage_merchants(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(good typed merchant rows, refused merchant lines)."""
-    parsed = parse_merchant_lines(lines)
+    """(good typed merchant rows, refused merchant lines); see :func:`stage_payments`."""
+    parsed = cut_lineage(parse_merchant_lines(lines))
     return staged_rows(parsed, MERCHANT_COLUMNS), refused_lines(parsed)
