@@ -176,3 +176,22 @@ def fact_rows(keyed: DataFrame, run_ts: dt.datetime) -> DataFrame:
         F.lit(run_ts.date()).alias("ingestion_date"),
         F.lit(run_ts).cast("timestamp_ntz").alias("sys_loading_date"),
     ).select(*FACT_COLUMNS)
+
+
+def rekey_candidates(facts: DataFrame, dim: DataFrame) -> DataFrame:
+    """Facts pointing to a placeholder although a real version of the merchant
+    now covers their payment date, with the real version they would get.
+
+    Facts are re-keyed only when their date is reloaded; this lists the ones a
+    reload would move. The real versions are resolved on distinct
+    (merchant_id, payment_date) pairs, as in :func:`resolve_pairs`.
+    """
+    placeholders = dim.where(is_placeholder()).select(F.col("merchant_pk").alias("merchant_fk"), "merchant_id")
+    on_placeholder = facts.select("payment_id", "payment_date", "merchant_fk").join(placeholders, "merchant_fk")
+    real = dim.where(~is_placeholder())
+    resolved = resolve_pairs(date_pairs(on_placeholder), real).where(F.col("merchant_fk") != NO_MERCHANT).select(
+        "merchant_id", "payment_date", F.col("merchant_fk").alias("real_pk")
+    )
+    return on_placeholder.join(resolved, ["merchant_id", "payment_date"]).select(
+        "payment_id", "payment_date", "merchant_id", F.col("merchant_fk").alias("placeholder_pk"), "real_pk"
+    )

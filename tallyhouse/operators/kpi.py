@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import money_sum, zero_money
+from tallyhouse.functions.columns import amount_text, money_sum, zero_money
 from tallyhouse.operators.joins import broadcast_if_small, lookup_join
 from tallyhouse.schema import MONEY_SUM, REJECTED
 
@@ -252,10 +252,30 @@ def answer_with(requests: DataFrame, suffix: DataFrame, known: DataFrame) -> Dat
     value = (
         F.when(F.col("kpi") == "payments_count", cnt.cast("string"))
         .when(F.col("kpi") == "rejected_payments_count", rej.cast("string"))
-        .when(F.col("kpi") == "payments_amount", F.when(cnt > 0, F.col("payments_amount").cast("string")).otherwise(F.lit("0")))
-        .when(
-            F.col("kpi") == "rejected_payments_amount",
-            F.when(rej > 0, F.col("rejected_payments_amount").cast("string")).otherwise(F.lit("0")),
-        )
+        .when(F.col("kpi") == "payments_amount", amount_text(F.when(cnt > 0, F.col("payments_amount"))))
+        .when(F.col("kpi") == "rejected_payments_amount", amount_text(F.when(rej > 0, F.col("rejected_payments_amount"))))
     )
     return joined.select("request_id", "as_of", found.alias("found"), "kpi", F.when(found, value).alias("value"))
+
+
+def version_gap(facts: DataFrame, dim: DataFrame, as_of: dt.date) -> DataFrame:
+    """Per merchant with window facts: all its window facts against those on the
+    one version a per-version lookup would use (the newest: largest to_date, then
+    from_date, then key), and the difference that lookup misses."""
+    per_version = trailing_window(facts, as_of).groupBy("merchant_fk").agg(F.count(F.lit(1)).alias("n"))
+    newest = dim.groupBy("merchant_id").agg(F.max(F.struct("to_date", "from_date", "merchant_pk")).alias("s")).select(
+        "merchant_id", F.col("s.merchant_pk").alias("newest_pk")
+    )
+    versions = dim.select("merchant_id", F.col("merchant_pk").alias("merchant_fk")).join(newest, "merchant_id")
+    return (
+        per_version.join(versions, "merchant_fk")
+        .groupBy("merchant_id")
+        .agg(
+            F.sum("n").cast("bigint").alias("payments_count"),
+            F.coalesce(F.sum(F.when(F.col("merchant_fk") == F.col("newest_pk"), F.col("n"))), F.lit(0))
+            .cast("bigint")
+            .alias("newest_version_count"),
+        )
+        .withColumn("missed", F.col("payments_count") - F.col("newest_version_count"))
+        .where(F.col("missed") > 0)
+    )

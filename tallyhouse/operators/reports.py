@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import days_between, money_sum, zero_money
 from tallyhouse.operators.joins import broadcast_if_small, lookup_join
-from tallyhouse.operators.kpi import rejected_status_keys, window_start
+from tallyhouse.operators.kpi import window_start
 from tallyhouse.operators.validation import distinct_valid_payments, valid_payments
 from tallyhouse.schema import MONEY_SUM, PAYMENT_COLUMNS, REJECTED
 
@@ -241,7 +241,3 @@ def stale_facts(facts: DataFrame, current: DataFrame) -> DataFrame:
     return facts.join(cur, "payment_id").where(F.col("payment_date") != F.col("current_payment_date")).select(
         "payment_id", "payment_date", "merchant_fk", "current_payment_date"
     )
-
-
-def rejected_keys_frame(statuses: DataFrame) -> DataFrame:
-    return rejected_status_keys(statuses)

@@ -6,7 +6,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.operators import scd2
 from tallyhouse.plans.sql_rules import ATTRS, VALID_SNAPSHOT

@@ -13,13 +13,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import is_placeholder
 from tallyhouse.operators import facts as fx
 from tallyhouse.operators import incremental as inc
 from tallyhouse.operators import lookups, scd2
 from tallyhouse.plans import pipeline
 from tallyhouse.plans.sql_rules import ATTRS, VALID_RESTAGED
 from tallyhouse.plans.warehouse import Warehouse, layout_facts
+from tallyhouse.schema import FACT_SCHEMA
 from tallyhouse.session import fresh_dir
 from tallyhouse.sources import tables as t
 
@@ -75,6 +75,11 @@ def build_fact_rows(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAUL
     return fx.fact_rows(fx.resolve_keys(restaged, dim, methods, statuses), run_ts)
 
 
+def placeholder_rekey_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Facts on placeholders that a real merchant version now covers."""
+    return fx.rekey_candidates(t.facts(spark, root), t.versions(spark, root))
+
+
 def _seeded(spark: SparkSession, root: str) -> Warehouse:
     wh = Warehouse(spark, fresh_dir(spark, "warehouse"))
     pipeline.seed_from_tables(wh, spark, root)
@@ -146,8 +151,6 @@ def write_fact_partitioned(spark: SparkSession, root: str) -> DataFrame:
     """The fact table rewritten partitioned by date and clustered, read back."""
     path = fresh_dir(spark, "facts")
     layout_facts(t.facts(spark, root)).write.partitionBy("payment_date").parquet(path)
-    from tallyhouse.schema import FACT_SCHEMA
-
     return spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_SCHEMA.fieldNames())
 
 
@@ -244,3 +247,16 @@ SELECT (SELECT max(merchant_pk) FROM merchant_versions) + row_number() OVER (ORD
        s.merchant_id, s.min_payment_date, s.max_payment_date, true
 FROM s WHERE s.merchant_id NOT IN (SELECT merchant_id FROM p)
 """
+
+PLACEHOLDER_REKEY_CANDIDATES_SQL = f"""
+WITH ph AS (SELECT merchant_pk, merchant_id FROM merchant_versions WHERE {_IS_PH}),
+real AS (SELECT * FROM merchant_versions WHERE NOT ({_IS_PH})),
+f AS (SELECT p.payment_id, p.payment_date, ph.merchant_id, p.merchant_fk FROM posted_payments p
+      JOIN ph ON p.merchant_fk = ph.merchant_pk),
+best AS (SELECT f.merchant_id, f.payment_date, max((r.from_date, r.merchant_pk)) AS b
+         FROM (SELECT DISTINCT merchant_id, payment_date FROM f) f
+         JOIN real r ON r.merchant_id = f.merchant_id AND f.payment_date BETWEEN r.from_date AND r.to_date
+         GROUP BY 1, 2)
+SELECT f.payment_id, f.payment_date, f.merchant_id, f.merchant_fk AS placeholder_pk, best.b[2] AS real_pk
+FROM f JOIN best USING (merchant_id, payment_date)
+"""

@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import kpi
+from tallyhouse.operators import kpi, reports
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.sources import tables as t
 
 DEFAULT_AS_OF = dt.date(2024, 3, 10)
@@ -95,23 +96,17 @@ def answer_kpi_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_merchant_status_totals(spark: SparkSession, root: str) -> DataFrame:
     """Daily counts and amounts per merchant and status name."""
-    from tallyhouse.operators.reports import daily_status_totals
-
     facts, dim, statuses = _star(spark, root)
-    return daily_status_totals(facts, dim, statuses)
+    return reports.daily_status_totals(facts, dim, statuses)
 
 
 def rejection_rate_by_method(spark: SparkSession, root: str) -> DataFrame:
     """Daily rejection share per payment method."""
-    from tallyhouse.operators.reports import rejection_rate_by_method as rate
-
-    return rate(t.facts(spark, root), t.methods(spark, root), t.statuses(spark, root))
+    return reports.rejection_rate_by_method(t.facts(spark, root), t.methods(spark, root), t.statuses(spark, root))
 
 
 def star_join_payments(spark: SparkSession, root: str) -> DataFrame:
     """Facts denormalised with their merchant version, method and status."""
-    from tallyhouse.operators.joins import lookup_join
-
     facts, dim, statuses = _star(spark, root)
     v = dim.select(
         F.col("merchant_pk").alias("merchant_fk"), "merchant_pk", "merchant_id", "merchant_name", "address",
@@ -128,6 +123,11 @@ def star_join_payments(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def kpi_version_gap(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Window payments a per-version merchant lookup misses, per merchant."""
+    return kpi.version_gap(t.facts(spark, root), t.versions(spark, root), as_of)
+
+
 # Oracle SQL. Window: payment_date >= as_of - 7 with as_of = 2024-03-10.
 MERCHANT_SCORECARD_SQL = """
 WITH f AS (
@@ -277,3 +277,15 @@ JOIN merchant_versions v ON p.merchant_fk = v.merchant_pk
 JOIN method_keys m ON p.payment_method_fk = m.payment_method_pk
 JOIN status_keys s ON p.payment_status_fk = s.payment_status_pk
 """
+
+KPI_VERSION_GAP_SQL = """
+WITH f AS (SELECT merchant_fk FROM posted_payments WHERE payment_date >= DATE '2024-03-10' - INTERVAL 7 DAY),
+newest AS (SELECT merchant_id, merchant_pk AS newest_pk FROM (
+  SELECT *, row_number() OVER (PARTITION BY merchant_id ORDER BY to_date DESC, from_date DESC, merchant_pk DESC) AS rn
+  FROM merchant_versions) WHERE rn = 1)
+SELECT v.merchant_id, count(*) AS payments_count,
+       count(*) FILTER (WHERE v.merchant_pk = n.newest_pk) AS newest_version_count,
+       count(*) - count(*) FILTER (WHERE v.merchant_pk = n.newest_pk) AS missed
+FROM f JOIN merchant_versions v ON f.merchant_fk = v.merchant_pk JOIN newest n USING (merchant_id)
+GROUP BY v.merchant_id HAVING count(*) - count(*) FILTER (WHERE v.merchant_pk = n.newest_pk) > 0
+"""

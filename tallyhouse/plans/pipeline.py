@@ -227,8 +227,16 @@ def run_etl(
     merchants: DataFrame,
     run_ts: dt.datetime,
     stop_after: str | None = None,
+    strict: bool = False,
 ) -> RunReport:
-    """One full run. ``stop_after`` ('dimensions' or 'facts') rehearses a crash."""
+    """One full run. ``stop_after`` ('dimensions' or 'facts') rehearses a crash.
+
+    By default rows that break a declared rule are quarantined and the rest load.
+    With ``strict`` the whole batch is refused (:class:`BatchRejected`) before
+    anything is written when any staged row breaks a not-null or length rule.
+    """
+    if strict:
+        validation.assert_batch_ok(payments, merchants)
     report = RunReport()
     init_warehouse(wh, now=run_ts)
     valid_p, valid_m = stage_feeds(wh, payments, merchants, report)

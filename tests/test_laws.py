@@ -156,3 +156,19 @@ def test_run_report_counts(spark):
     report = pipeline.run_etl(wh, t.payments(spark, root), t.snapshots(spark, root), RUN_TS).metrics
     assert wh.read_facts().count() == before - report["facts_deleted"] + report["facts_inserted"]
     assert report["facts_inserted"] == report["restaged_rows"]
+
+
+def test_strict_run_refuses_a_bad_batch_before_writing(spark):
+    import pytest
+
+    root = _folder("odd")
+    payments, snapshots = t.payments(spark, root), t.snapshots(spark, root)
+    report = validation.batch_rule_report(payments, snapshots).first()
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="strict-"))
+    pipeline.seed_from_tables(wh, spark, root)
+    before = dict(wh.current_versions())
+    if report["batch_ok"]:
+        pytest.skip("the odd folder breaks no rule")
+    with pytest.raises(validation.BatchRejected):
+        pipeline.run_etl(wh, payments, snapshots, RUN_TS, strict=True)
+    assert Warehouse(spark, wh.root).current_versions() == before
