@@ -41,9 +41,10 @@ def hot_keys(df: DataFrame, keys: Sequence[str], share: float = 0.01) -> DataFra
     broadcast. Counting uses partial aggregation, so the hot keys themselves do not
     skew it.
     """
-    total = df.count()
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n").alias("t")).first()["t"] or 0
     threshold = max(1, int(total * share))
-    return df.groupBy(*keys).count().where(F.col("count") >= threshold).select(*keys)
+    return counts.where(F.col("_n") >= threshold).select(*keys)
 
 
 def salted_join(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import kpi, reports
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import hot_keys, lookup_join
 from tallyhouse.sources import tables as t
 
 DEFAULT_AS_OF = dt.date(2024, 3, 10)
@@ -114,7 +114,8 @@ def star_join_payments(spark: SparkSession, root: str) -> DataFrame:
     )
     m = t.methods(spark, root).select(F.col("payment_method_pk").alias("payment_method_fk"), F.col("payment_method_name").alias("method_name"))
     s = statuses.select(F.col("payment_status_pk").alias("payment_status_fk"), F.col("payment_status_name").alias("status_name"))
-    joined = lookup_join(facts, v, ["merchant_fk"], "inner")
+    # A merchant may hold a large share of all facts; its versions' keys are salted.
+    joined = lookup_join(facts, v, ["merchant_fk"], "inner", hot=hot_keys(facts, ["merchant_fk"]))
     joined = lookup_join(joined, m, ["payment_method_fk"], "inner")
     joined = lookup_join(joined, s, ["payment_status_fk"], "inner")
     return joined.select(

@@ -20,7 +20,7 @@ from tallyhouse.functions.columns import is_placeholder
 from tallyhouse.operators import facts as fx
 from tallyhouse.operators import incremental as inc
 from tallyhouse.operators import lookups, scd2, validation
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import hot_keys, lookup_join
 from tallyhouse.plans.warehouse import FACT_TABLE, Warehouse
 from tallyhouse.schema import MERCHANT_DIM_COLUMNS
 from tallyhouse.sources import tables as t
@@ -258,7 +258,9 @@ def business_facts(wh: Warehouse) -> DataFrame:
     )
     m = wh.read("dim_payment_method").select(F.col("payment_method_pk").alias("payment_method_fk"), F.col("payment_method_name").alias("method_name"))
     s = wh.read("dim_payment_status").select(F.col("payment_status_pk").alias("payment_status_fk"), F.col("payment_status_name").alias("status_name"))
-    joined = lookup_join(lookup_join(lookup_join(wh.read_facts(), dim, ["merchant_fk"]), m, ["payment_method_fk"]), s, ["payment_status_fk"])
+    facts = wh.read_facts()
+    with_merchant = lookup_join(facts, dim, ["merchant_fk"], "left", hot=hot_keys(facts, ["merchant_fk"]))
+    joined = lookup_join(lookup_join(with_merchant, m, ["payment_method_fk"]), s, ["payment_status_fk"])
     return joined.select(
         "payment_id",
         "merchant_id",

@@ -124,13 +124,15 @@ def test_stream_upsert_does_not_depend_on_batches(spark):
     t.payments(spark, root).withColumn("_part", F.pmod(F.xxhash64("payment_id", "ingestion_date"), F.lit(5))).repartition(
         5, "_part"
     ).drop("_part").write.parquet(f"{work}/in")
-    stream = ps.payment_stream(spark, f"{work}/in", "*.parquet")
-    ps.run_payment_stream(spark, stream, f"{work}/out", f"{work}/ck")
-    got = spark_rows(ps.upsert_table(spark, f"{work}/out"))
-    assert got == duckdb_rows(staged_jobs.CURRENT_PAYMENTS_SQL, root)
-    # A restart over the same input answers nothing twice.
-    ps.run_payment_stream(spark, ps.payment_stream(spark, f"{work}/in", "*.parquet"), f"{work}/out", f"{work}/ck")
-    assert spark_rows(ps.upsert_table(spark, f"{work}/out")) == got
+    want = duckdb_rows(staged_jobs.CURRENT_PAYMENTS_SQL, root)
+    for run in (ps.run_payment_stream, ps.run_upsert_stream):
+        out, ck = f"{work}/out-{run.__name__}", f"{work}/ck-{run.__name__}"
+        run(spark, ps.payment_stream(spark, f"{work}/in", "*.parquet"), out, ck)
+        got = spark_rows(ps.upsert_table(spark, out))
+        assert got == want
+        # A restart over the same input changes nothing.
+        run(spark, ps.payment_stream(spark, f"{work}/in", "*.parquet"), out, ck)
+        assert spark_rows(ps.upsert_table(spark, out)) == got
 
 
 def test_replay_and_restart_keep_the_warehouse(spark):
