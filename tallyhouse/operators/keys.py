@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,14 +37,13 @@ SMALL_SET_ROWS = 1_000_000
 def number_rows(df: DataFrame, order: Sequence[str], base: int, name: str) -> DataFrame:
     """Number ``df`` ``base + 1, ...`` in ``order``, choosing the plan by size.
 
-    The set is persisted and counted, then numbered in one task when it is small,
-    else partition by partition. ``order`` identifies rows uniquely, so a block
-    recomputed after a lost executor gets the same numbers.
+    The set is counted (up to the bound), then numbered in one task when it is
+    small, else partition by partition. ``order`` identifies rows uniquely, so the
+    numbers do not depend on how the set is computed.
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if kept.limit(SMALL_SET_ROWS + 1).count() <= SMALL_SET_ROWS:
-        return number_small(kept, [F.col(c) for c in order], base, name)
-    return number_large(kept, order, base, name)
+    if df.limit(SMALL_SET_ROWS + 1).count() <= SMALL_SET_ROWS:
+        return number_small(df, [F.col(c) for c in order], base, name)
+    return number_large(df, order, base, name)
 
 
 def number_large(df: DataFrame, order: Sequence[str], base: int, name: str, partitions: int | None = None) -> DataFrame:

@@ -68,12 +68,13 @@ REGULAR_DAY_SHARE = 0.1
 def data_end(rows: DataFrame) -> dt.date | None:
     """Last payment date with regular volume (one small aggregate per date)."""
     daily = rows.groupBy("payment_date").agg(F.count(F.lit(1)).alias("n")).cache()
-    median = daily.agg(F.percentile_approx("n", 0.5).alias("m")).first()["m"]
-    if median is None:
-        return None
-    end = daily.where(F.col("n") >= F.lit(REGULAR_DAY_SHARE * median)).agg(F.max("payment_date").alias("d")).first()["d"]
-    daily.unpersist()
-    return end
+    try:
+        median = daily.agg(F.percentile_approx("n", 0.5).alias("m")).first()["m"]
+        if median is None:
+            return None
+        return daily.where(F.col("n") >= F.lit(REGULAR_DAY_SHARE * median)).agg(F.max("payment_date").alias("d")).first()["d"]
+    finally:
+        daily.unpersist()
 
 
 def volume_forecast(payments: DataFrame, horizon: int = 14, history: int = 28, end: dt.date | None = None) -> DataFrame:

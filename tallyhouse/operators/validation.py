@@ -107,6 +107,7 @@ def assert_batch_ok(payments: DataFrame, snapshots: DataFrame) -> DataFrame:
     report = batch_rule_report(payments, snapshots).cache()
     bad = report.where(~F.col("batch_ok") & (F.col("violations") > 0) & (F.col("rule") != "unique_payment_id"))
     broken = [(r["table_name"], r["rule"], r["violations"]) for r in bad.collect()]
+    report.unpersist()
     if broken:
         raise BatchRejected(f"staged batch breaks declared rules: {broken}")
     return report

@@ -92,8 +92,11 @@ def load_fact_increment(spark: SparkSession, root: str, run_ts: dt.datetime = DE
     report = pipeline.RunReport()
     payments = t.payments(spark, root)
     restaged = pipeline.restage_for_run(wh, payments)
-    pipeline.load_lookups(wh, restaged, run_ts, report)
-    pipeline.load_facts(wh, payments, run_ts, report, restaged=restaged)
+    try:
+        pipeline.load_lookups(wh, restaged, run_ts, report)
+        pipeline.load_facts(wh, payments, run_ts, report, restaged=restaged)
+    finally:
+        restaged.unpersist()
     return wh.read_facts()
 
 

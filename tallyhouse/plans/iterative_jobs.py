@@ -65,8 +65,11 @@ def load_day_by_day(wh: Warehouse, payments: DataFrame, run_ts: dt.datetime) ->
         visible = valid.where(F.col("ingestion_date").isNull() | (F.col("ingestion_date") <= F.lit(d)))
         report = pipeline.RunReport()
         restaged = pipeline.restage_for_run(wh, visible)
-        pipeline.load_lookups(wh, restaged, run_ts, report)
-        pipeline.load_facts(wh, visible, run_ts, report, restaged=restaged)
+        try:
+            pipeline.load_lookups(wh, restaged, run_ts, report)
+            pipeline.load_facts(wh, visible, run_ts, report, restaged=restaged, count_deleted=False)
+        finally:
+            restaged.unpersist()
 
 
 def incremental_load_by_day(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:

@@ -105,16 +105,36 @@ def stage_feeds(wh: Warehouse, payments: DataFrame, merchants: DataFrame, report
 
 
 def load_lookups(wh: Warehouse, restaged: DataFrame, run_ts: dt.datetime, report: RunReport) -> None:
-    """Append new method and status names; write a new version only when names were added."""
-    for table, loader, metric in (
-        ("dim_payment_method", lookups.load_methods, "methods_added"),
-        ("dim_payment_status", lookups.load_statuses, "statuses_added"),
+    """Append new method and status names; write a new version only when names were added.
+
+    One job first tells whether either lookup lacks a name; only then are the new
+    members numbered and written.
+    """
+    methods, statuses = wh.read("dim_payment_method"), wh.read("dim_payment_status")
+    missing = (
+        restaged.select(F.col("payment_method").alias("name"), F.lit("m").alias("kind"))
+        .union(restaged.select(F.col("status").alias("name"), F.lit("s").alias("kind")))
+        .where(F.col("name").isNotNull())
+        .distinct()
+        .join(
+            methods.select(F.col("payment_method_name").alias("name"), F.lit("m").alias("kind")).union(
+                statuses.select(F.col("payment_status_name").alias("name"), F.lit("s").alias("kind"))
+            ),
+            ["name", "kind"],
+            "left_anti",
+        )
+    )
+    kinds = {r["kind"] for r in missing.select("kind").distinct().collect()}
+    for table, lookup, loader, metric, kind in (
+        ("dim_payment_method", methods, lookups.load_methods, "methods_added", "m"),
+        ("dim_payment_status", statuses, lookups.load_statuses, "statuses_added", "s"),
     ):
-        updated = loader(wh.read(table), restaged, run_ts).cache()
-        added = updated.where("is_new").count()
-        report.metrics[metric] = added
-        if added:
-            wh.write_version(table, updated.drop("is_new"), run_ts)
+        if kind not in kinds:
+            report.metrics[metric] = 0
+            continue
+        updated = loader(lookup, restaged, run_ts).cache()
+        report.metrics[metric] = updated.where("is_new").count()
+        wh.write_version(table, updated.drop("is_new"), run_ts)
         updated.unpersist()
 
 
@@ -163,13 +183,15 @@ def load_facts(
     report: RunReport,
     stop_after: str | None = None,
     restaged: DataFrame | None = None,
+    count_deleted: bool = True,
 ) -> None:
     """The incremental fact load against the current dimensions.
 
     With no valid row newer than the watermark nothing is written. Otherwise every
     valid staged row on a touched date yields one fact; placeholders are written to
     the merchant dimension first, the touched date partitions are replaced, and the
-    watermark moves last.
+    watermark moves last. ``count_deleted`` counts the replaced fact rows for the
+    run report (one extra read of the touched dates).
     """
     control = wh.read("load_control")
     w = inc.read_watermark(control)
@@ -179,7 +201,8 @@ def load_facts(
     if new_high is None:
         return
     report.metrics["new_rows"] = arrivals["n"]
-    if restaged is None:
+    own_restaged = restaged is None
+    if own_restaged:
         restaged = inc.valid_restaged(valid, w).persist(StorageLevel.MEMORY_AND_DISK)
     # One row per (merchant, date): small, and cheap to recompute from ``restaged``.
     pairs = fx.date_pairs(restaged).cache()
@@ -188,12 +211,13 @@ def load_facts(
     report.metrics["touched_dates"] = int(sizes["dates"] or 0)
 
     dim = wh.read("dim_merchant")
-    spans = fx.unmatched_spans(fx.resolve_pairs(pairs, dim))
-    placeholders = fx.placeholder_rows(dim, spans).cache()
-    kinds = {r["is_new"]: r["n"] for r in placeholders.groupBy("is_new").agg(F.count(F.lit(1)).alias("n")).collect()}
-    report.metrics["placeholders_added"] = kinds.get(True, 0)
-    report.metrics["placeholders_widened"] = kinds.get(False, 0)
-    if kinds:
+    spans = fx.unmatched_spans(fx.resolve_pairs(pairs, dim)).cache()
+    placeholders = None
+    if spans.limit(1).count():
+        placeholders = fx.placeholder_rows(dim, spans).cache()
+        kinds = {r["is_new"]: r["n"] for r in placeholders.groupBy("is_new").agg(F.count(F.lit(1)).alias("n")).collect()}
+        report.metrics["placeholders_added"] = kinds.get(True, 0)
+        report.metrics["placeholders_widened"] = kinds.get(False, 0)
         wh.write_version("dim_merchant", fx.apply_placeholders(dim, placeholders, run_ts), run_ts)
         dim = wh.read("dim_merchant")
 
@@ -211,11 +235,13 @@ def load_facts(
     # and method and status names were appended to their lookups beforehand.
     new_facts = fx.fact_rows(keyed, run_ts)
     touched = pairs.select("payment_date").distinct()
-    report.metrics["facts_deleted"] = inc.restage(wh.read_facts(), touched).count()
+    if count_deleted:
+        report.metrics["facts_deleted"] = inc.restage(wh.read_facts(), touched).count()
     report.metrics["facts_inserted"] = report.metrics["restaged_rows"]
     wh.replace_fact_partitions(new_facts)
-    for cached in (pairs, placeholders, resolved):
-        cached.unpersist()
+    for cached in (pairs, spans, placeholders, resolved) + ((restaged,) if own_restaged else ()):
+        if cached is not None:
+            cached.unpersist()
     if stop_after == "facts":
         raise StopRequested("stopped after the facts were written")
     wh.write_version("load_control", inc.advance_watermark(control, new_high), run_ts)
@@ -241,10 +267,13 @@ def run_etl(
     init_warehouse(wh, now=run_ts)
     valid_p, valid_m = stage_feeds(wh, payments, merchants, report)
     restaged = restage_for_run(wh, valid_p)
-    load_dimensions(wh, valid_p, valid_m, run_ts, report, restaged)
-    if stop_after == "dimensions":
-        raise StopRequested("stopped after the dimensions were written")
-    load_facts(wh, valid_p, run_ts, report, stop_after, restaged)
+    try:
+        load_dimensions(wh, valid_p, valid_m, run_ts, report, restaged)
+        if stop_after == "dimensions":
+            raise StopRequested("stopped after the dimensions were written")
+        load_facts(wh, valid_p, run_ts, report, stop_after, restaged)
+    finally:
+        restaged.unpersist()
     return report
 
 
