@@ -167,13 +167,12 @@ def merge_incremental(
     it are ignored, one dated on its start corrects it in place (same key), and
     later ones that change something become new versions, N closing the day before
     the first. Unknown merchants get their chained history. New keys continue after
-    the largest existing key in (merchant_id, from_date) order; every other row is
-    left exactly as it was. ``data_modified`` is stamped on closed or corrected rows,
+    the largest existing key in ``key_order`` (by default (merchant_id, from_date));
+    every other row is left exactly as it was. ``data_modified`` is stamped on closed or corrected rows,
     both audit times on added rows.
 
     The result carries ``_change`` ('closed', 'corrected', 'added' or null) so that
-    callers can report what moved. ``key_order`` is the order in which added
-    versions take their keys.
+    callers can report what moved.
     """
     run_ts_col = F.lit(run_ts).cast("timestamp_ntz")
     dim = dim.select(*MERCHANT_DIM_COLUMNS)

@@ -174,3 +174,28 @@ def test_strict_run_refuses_a_bad_batch_before_writing(spark):
     with pytest.raises(validation.BatchRejected):
         pipeline.run_etl(wh, payments, snapshots, RUN_TS, strict=True)
     assert Warehouse(spark, wh.root).current_versions() == before
+
+
+def test_daily_fact_loads_equal_one_load(spark):
+    # A small folder built from sf0.001: arrivals limited to five days after the watermark.
+    src = _folder("sf0.001")
+    work = tempfile.mkdtemp(prefix="daily-load-")
+    w = inc.read_watermark(t.control(spark, src))
+    for name in ("merchant_versions", "posted_payments", "method_keys", "status_keys", "load_control"):
+        t.read_table(spark, src, name).write.parquet(f"{work}/{name}.parquet")
+    t.payments(spark, src).where(
+        F.col("ingestion_date").isNull() | (F.col("ingestion_date") <= F.date_add(F.lit(w), 5))
+    ).write.parquet(f"{work}/payment_records.parquet")
+
+    daily = spark_rows(iterative_jobs.incremental_load_by_day(spark, work))
+
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="one-load-"))
+    pipeline.seed_from_tables(wh, spark, work)
+    payments = t.payments(spark, work)
+    restaged = pipeline.restage_for_run(wh, payments)
+    report = pipeline.RunReport()
+    pipeline.load_lookups(wh, restaged, RUN_TS, report)
+    pipeline.load_facts(wh, payments, RUN_TS, report, restaged=restaged)
+    once = spark_rows(pipeline.business_facts(wh).drop("ingestion_date"))
+    assert report.metrics["touched_dates"] > 0
+    assert daily == once
