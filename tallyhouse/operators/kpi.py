@@ -1,6 +1,6 @@
 """Trailing-window payment KPIs over the star schema.
 
-The window keeps the original API rule: ``payment_date >= as_of - 7`` with no
+The window is the KPI service's rule: ``payment_date >= as_of - 7`` with no
 upper bound, so it covers eight calendar dates up to ``as_of`` and any later
 date. A payment is rejected when its status is named exactly 'Rejected'. KPIs
 are per business key (``merchant_id``), summed over every version of a merchant;
@@ -112,7 +112,7 @@ def merchant_scorecard(facts: DataFrame, dim: DataFrame, statuses: DataFrame, as
 
 
 def version_scorecard(facts: DataFrame, dim: DataFrame, statuses: DataFrame, as_of: dt.date) -> DataFrame:
-    """The four KPIs per merchant version (the original per-version lookup)."""
+    """The four KPIs per merchant version (what a lookup by version returns)."""
     totals = version_totals(trailing_window(facts, as_of), statuses)
     return (
         dim.select("merchant_pk", "merchant_id", "from_date", "to_date")
