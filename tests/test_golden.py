@@ -150,3 +150,37 @@ def test_rejected_kpis_are_zero_without_rejected_status(spark, loads):
     )
     card = kpi.merchant_scorecard(wh.read_facts(), wh.read("dim_merchant"), statuses, D(2024, 1, 10))
     assert card.agg(F.sum("rejected_payments_count")).first()[0] == 0
+
+
+HEADER_ONLY_M = "merchant_id,merchant_name,address,phone_number,email,ingestion_date\n"
+HEADER_ONLY_P = "payment_id,merchant_id,payment_amount,payment_method,status,payment_date,customer_id,ingestion_date\n"
+DELTA_P = HEADER_ONLY_P + "3,B,9.99,transfer,Approved,2024-01-03,,2024-01-06\n"
+
+
+def test_header_only_and_delta_only_files(spark):
+    work = tempfile.mkdtemp(prefix="edges-")
+    wh = Warehouse(spark, os.path.join(work, "wh"))
+    drops = [(MERCHANTS_1, PAYMENTS_1), (HEADER_ONLY_M, HEADER_ONLY_P), (HEADER_ONLY_M, DELTA_P)]
+    states = []
+    for i, (m, p) in enumerate(drops):
+        folder = os.path.join(work, f"drop{i}")
+        os.makedirs(folder)
+        payments, merchants = _feeds(spark, folder, m, p)
+        pipeline.run_etl(wh, payments, merchants, dt.datetime(2024, 1, 5 + i, 6))
+        states.append(
+            (
+                sorted(tuple(r) for r in wh.read_facts().collect()),
+                [tuple(r) for r in wh.read("load_control").select("from_ts", "to_ts").collect()],
+            )
+        )
+    # Header-only files: no new facts and the watermark stays.
+    assert states[1] == states[0]
+    # A delta-only file replaces its whole date: 2024-01-03 now holds only payment 3.
+    facts = {(r[0], r[4]): r for r in states[2][0]}
+    on_third = sorted(k[0] for k in facts if k[1] == D(2024, 1, 3))
+    assert on_third == [3]
+    assert str(facts[(3, D(2024, 1, 3))][5]) == "9.99"
+    # Loaded facts carry the day of their run; untouched dates keep theirs.
+    assert facts[(3, D(2024, 1, 3))][6] == D(2024, 1, 7)
+    assert facts[(1, D(2024, 1, 2))][6] == D(2024, 1, 5)
+    assert states[2][1] == [(dt.datetime(2024, 1, 4), dt.datetime(2024, 1, 6))]
