@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,19 +58,32 @@ def scd2_batch_by_batch(spark: SparkSession, root: str, run_ts: dt.datetime = DE
 
 def load_day_by_day(wh: Warehouse, payments: DataFrame, run_ts: dt.datetime) -> None:
     """Run the fact load once per arrival day after the watermark, each time with
-    staging limited to rows that had arrived by then (or carry no arrival day)."""
-    valid = validation.valid_payments(payments)
-    w = inc.read_watermark(wh.read("load_control"))
-    days = [r["ingestion_date"] for r in valid.where(inc.is_new(w)).select("ingestion_date").distinct().orderBy("ingestion_date").collect()]
-    for d in days:
-        visible = valid.where(F.col("ingestion_date").isNull() | (F.col("ingestion_date") <= F.lit(d)))
-        report = pipeline.RunReport()
-        restaged = pipeline.restage_for_run(wh, visible)
-        try:
-            pipeline.load_lookups(wh, restaged, run_ts, report)
-            pipeline.load_facts(wh, visible, run_ts, report, restaged=restaged, count_deleted=False)
-        finally:
-            restaged.unpersist()
+    staging limited to rows that had arrived by then (or carry no arrival day).
+
+    Day d's run sees new rows exactly when some valid row arrived on d, and its
+    high mark is then d, so the list of arrival days drives the loop; days without
+    arrivals would change nothing and are skipped. The watermark is persisted by
+    every day's run and carried to the next one.
+    """
+    valid = validation.valid_payments(payments).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        w = inc.read_watermark(wh.read("load_control"))
+        days = [
+            r["ingestion_date"]
+            for r in valid.where(inc.is_new(w)).select("ingestion_date").distinct().orderBy("ingestion_date").collect()
+        ]
+        for d in days:
+            visible = valid.where(F.col("ingestion_date").isNull() | (F.col("ingestion_date") <= F.lit(d)))
+            report = pipeline.RunReport()
+            restaged = pipeline.restage_for_run(wh, visible, watermark=w)
+            try:
+                pipeline.load_lookups(wh, restaged, run_ts, report)
+                pipeline.load_facts(wh, visible, run_ts, report, restaged=restaged, count_deleted=False, known=(w, d))
+            finally:
+                restaged.unpersist()
+            w = d
+    finally:
+        valid.unpersist()
 
 
 def incremental_load_by_day(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:

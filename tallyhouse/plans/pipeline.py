@@ -149,7 +149,7 @@ def merge_merchants(wh: Warehouse, snapshots: DataFrame, run_ts: dt.datetime, re
     merged.unpersist()
 
 
-def restage_for_run(wh: Warehouse, payments: DataFrame) -> DataFrame:
+def restage_for_run(wh: Warehouse, payments: DataFrame, watermark: dt.date | None = None) -> DataFrame:
     """Valid staged rows on the dates that rows newer than the stored watermark
     touch, one per distinct row, kept for the whole run.
 
@@ -157,7 +157,7 @@ def restage_for_run(wh: Warehouse, payments: DataFrame) -> DataFrame:
     persisted rather than checkpointed: a lost block is recomputed from the
     staged table, which the run never rewrites.
     """
-    w = inc.read_watermark(wh.read("load_control"))
+    w = watermark if watermark is not None else inc.read_watermark(wh.read("load_control"))
     return inc.valid_restaged(validation.valid_payments(payments), w).persist(StorageLevel.MEMORY_AND_DISK)
 
 
@@ -184,6 +184,7 @@ def load_facts(
     stop_after: str | None = None,
     restaged: DataFrame | None = None,
     count_deleted: bool = True,
+    known: tuple[dt.date, dt.date] | None = None,
 ) -> None:
     """The incremental fact load against the current dimensions.
 
@@ -191,16 +192,21 @@ def load_facts(
     valid staged row on a touched date yields one fact; placeholders are written to
     the merchant dimension first, the touched date partitions are replaced, and the
     watermark moves last. ``count_deleted`` counts the replaced fact rows for the
-    run report (one extra read of the touched dates).
+    run report (one extra read of the touched dates). A caller that already knows
+    the stored watermark and the new high mark passes them as ``known`` and saves
+    the two reads (``new_rows`` is then not reported).
     """
     control = wh.read("load_control")
-    w = inc.read_watermark(control)
     valid = validation.valid_payments(payments)
-    arrivals = valid.where(inc.is_new(w)).agg(F.count(F.lit(1)).alias("n"), F.max("ingestion_date").alias("m")).first()
-    new_high = arrivals["m"]
-    if new_high is None:
-        return
-    report.metrics["new_rows"] = arrivals["n"]
+    if known is not None:
+        w, new_high = known
+    else:
+        w = inc.read_watermark(control)
+        arrivals = valid.where(inc.is_new(w)).agg(F.count(F.lit(1)).alias("n"), F.max("ingestion_date").alias("m")).first()
+        new_high = arrivals["m"]
+        if new_high is None:
+            return
+        report.metrics["new_rows"] = arrivals["n"]
     own_restaged = restaged is None
     if own_restaged:
         restaged = inc.valid_restaged(valid, w).persist(StorageLevel.MEMORY_AND_DISK)
