@@ -69,8 +69,9 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` to reliable storage so later plans start from it.
 
-    Used by iterative jobs, whose plans would otherwise grow with every step, and
-    before numbering rows by partition, which needs a stable partitioning.
+    Used before numbering rows by partition, which needs a stable partitioning,
+    and to parse CSV lines once before filtering them two ways. Iterative jobs
+    cut their lineage by writing each step's tables and reading them back.
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
