@@ -1,10 +1,7 @@
-"""Join helpers that keep a broadcast behind a size check and spread hot keys.
+"""Join helpers that spread hot keys.
 
-Broadcasting is only safe for a side whose size is known to be small, so
-:func:`broadcast_if_small` counts at most ``max_rows + 1`` rows of a cheap input
-(a stored lookup table) before deciding; above the bound the join is left to
-Spark (sort-merge, with AQE's skew split). Derived lookups are left to Spark's own
-size check: the planner's estimate, and under AQE the measured shuffle size.
+Whether a join side is broadcast is left to Spark: the planner knows the bytes of a
+stored table, and AQE the measured bytes of a derived one.
 
 :func:`salted_join` handles a key that holds a large share of the big side (one
 merchant may carry a third of all payments): rows of hot keys are spread over
@@ -19,21 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Default row bound for broadcasting a join side; a few million narrow rows stay
-# well under the broadcast size limit.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than that."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when its row count is within the bound, else ``df`` unchanged."""
-    return F.broadcast(df) if is_small(df, max_rows) else df
-
-
 def hot_keys(df: DataFrame, keys: Sequence[str], share: float = 0.01) -> DataFrame:
     """Keys holding at least ``share`` of the rows of ``df``.
 

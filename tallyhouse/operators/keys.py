@@ -1,22 +1,23 @@
-"""Surrogate keys: new members get consecutive integers after the largest existing
-key, in a fixed order, and existing keys never change.
+"""Consecutive numbers for rows in a fixed order, without a single-task sort.
 
-Parquet tables have no identity columns. A global ``row_number`` runs in one task,
-which suits only small sets such as new lookup names. Larger sets (new merchant
-versions) are range-partitioned on the order columns and materialised; each row
-then takes its partition's offset (the row counts of all earlier partitions) plus
-its position inside the partition, the same numbering without a single-task sort.
+Parquet tables have no identity columns. Surrogate keys are consecutive integers after
+the largest existing key, in a fixed order, and existing keys never change. Rows are
+range-partitioned on the order, materialised, and numbered by their partition's offset
+(the row counts of all earlier partitions) plus their place in the partition.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.session import cut_lineage
 
+# monotonically_increasing_id() keeps the partition above this bit and the place below it.
+PARTITION_SHIFT = 33
+
 
 def max_key(df: DataFrame, key: str) -> int:
     """Largest existing key, 0 for an empty table (one scalar to the driver)."""
@@ -24,50 +25,21 @@ def max_key(df: DataFrame, key: str) -> int:
     return int(row["m"]) if row is not None and row["m"] is not None else 0
 
 
-def number_small(df: DataFrame, order: Sequence[str | Column], base: int, name: str) -> DataFrame:
-    """Number a small set ``base + 1, base + 2, ...`` in ``order`` (one task)."""
-    w = Window.orderBy(*order)
-    return df.withColumn(name, (F.lit(base) + F.row_number().over(w)).cast("bigint"))
-
-
-# Up to this many new members are numbered in one task; beyond it, by partition.
-SMALL_SET_ROWS = 1_000_000
-
-
-def number_rows(df: DataFrame, order: Sequence[str], base: int, name: str) -> DataFrame:
-    """Number ``df`` ``base + 1, ...`` in ``order``, choosing the plan by size.
-
-    The set is counted (up to the bound), then numbered in one task when it is
-    small, else partition by partition. ``order`` identifies rows uniquely, so the
-    numbers do not depend on how the set is computed.
-    """
-    if df.limit(SMALL_SET_ROWS + 1).count() <= SMALL_SET_ROWS:
-        return number_small(df, [F.col(c) for c in order], base, name)
-    return number_large(df, order, base, name)
-
-
-def number_large(df: DataFrame, order: Sequence[str], base: int, name: str, partitions: int | None = None) -> DataFrame:
-    """Number any set ``base + 1, ...`` in ``order`` without a single-task sort.
+def number_rows(df: DataFrame, order: Sequence[str | Column], base: int, name: str) -> DataFrame:
+    """Number ``df`` ``base + 1, base + 2, ...`` in ``order``, as bigint column ``name``.
 
-    ``order`` must identify rows uniquely, so the numbering is deterministic.
+    ``order`` should tell rows apart, so that the numbers do not depend on how the set is
+    computed; a value that many rows share must be followed by columns that split it, or
+    its rows meet in one task. Only one count per partition reaches the driver.
     """
-    spark = df.sparkSession
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = df.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
-    # Materialise so that partition ids and row positions are stable when read twice.
-    ranged = cut_lineage(ranged)
-    positioned = ranged.withColumn("_part", F.spark_partition_id()).withColumn(
-        "_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
-    )
-    sizes = positioned.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition, so this window is tiny.
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).select("_part", "_offset")
-    return (
-        positioned.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.lit(base) + F.col("_offset") + F.col("_pos") + 1).cast("bigint"))
-        .drop("_part", "_pos", "_offset")
-    )
+    ranged = cut_lineage(df.repartitionByRange(*order).sortWithinPartitions(*order))
+    placed = ranged.withColumn("__row_place", F.monotonically_increasing_id())
+    part = F.shiftright("__row_place", PARTITION_SHIFT).cast("int")
+    sizes = {r["p"]: r["n"] for r in placed.groupBy(part.alias("p")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    offsets, seen = [], base
+    for p in range(max(sizes, default=0) + 1):
+        offsets.append(str(seen))
+        seen += sizes.get(p, 0)
+    offset = F.element_at(F.split(F.lit(",".join(offsets)), ",").cast("array<bigint>"), part + 1)
+    place = F.col("__row_place").bitwiseAND(F.lit((1 << PARTITION_SHIFT) - 1))
+    return placed.withColumn(name, offset + place + 1).drop("__row_place")

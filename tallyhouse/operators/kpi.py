@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import amount_text, money_sum, zero_money
-from tallyhouse.operators.joins import broadcast_if_small, lookup_join
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.schema import MONEY_SUM, REJECTED
 
 WINDOW_DAYS = 7
@@ -58,7 +58,7 @@ def rejected_status_keys(statuses: DataFrame, name: str = REJECTED) -> DataFrame
 
 def rejected_facts(facts: DataFrame, statuses: DataFrame) -> DataFrame:
     """Facts whose status is the rejected one; empty, never an error, without it."""
-    return facts.join(broadcast_if_small(rejected_status_keys(statuses)), "payment_status_fk", "left_semi").select(
+    return facts.join(rejected_status_keys(statuses), "payment_status_fk", "left_semi").select(
         *facts.columns
     )
 
@@ -66,7 +66,7 @@ def rejected_facts(facts: DataFrame, statuses: DataFrame) -> DataFrame:
 def flag_rejected(grouped: DataFrame, statuses: DataFrame) -> DataFrame:
     """Add ``is_rejected`` to rows that carry ``payment_status_fk``."""
     flags = rejected_status_keys(statuses).withColumn("is_rejected", F.lit(True))
-    return grouped.join(broadcast_if_small(flags), "payment_status_fk", "left").withColumn(
+    return grouped.join(flags, "payment_status_fk", "left").withColumn(
         "is_rejected", F.coalesce(F.col("is_rejected"), F.lit(False))
     )
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import days_between, money_sum, zero_money
-from tallyhouse.operators.joins import broadcast_if_small, lookup_join
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.kpi import window_start
 from tallyhouse.operators.validation import distinct_valid_payments, valid_payments
 from tallyhouse.schema import MONEY_SUM, PAYMENT_COLUMNS, REJECTED
@@ -151,7 +151,7 @@ def daily_status_totals(facts: DataFrame, dim: DataFrame, statuses: DataFrame) -
     names = statuses.select(F.col("payment_status_pk").alias("payment_status_fk"), F.col("payment_status_name").alias("status_name"))
     return (
         partial.join(versions, "merchant_fk")
-        .join(broadcast_if_small(names), "payment_status_fk")
+        .join(names, "payment_status_fk")
         .groupBy("merchant_id", "payment_date", "status_name")
         .agg(F.sum("n").cast("bigint").alias("payments"), money_sum("amt").alias("amount"))
     )
@@ -166,8 +166,8 @@ def rejection_rate_by_method(facts: DataFrame, methods: DataFrame, statuses: Dat
         (F.col("payment_status_name") == F.lit(REJECTED)).alias("is_rejected"),
     )
     return (
-        partial.join(broadcast_if_small(m), "payment_method_fk")
-        .join(broadcast_if_small(s), "payment_status_fk")
+        partial.join(m, "payment_method_fk")
+        .join(s, "payment_status_fk")
         .groupBy("payment_date", "method_name")
         .agg(
             F.sum("n").cast("bigint").alias("payments"),
