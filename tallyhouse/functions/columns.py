@@ -94,8 +94,7 @@ def reasons_array(rules: list[tuple[str, Column]]) -> Column:
 def parse_feed_date(text: Column) -> Column:
     """Parse a feed date in any accepted form; null when no form matches or the
     date does not exist (such as 2024-02-30)."""
-    trimmed = F.trim(text)
-    return F.coalesce(*[F.try_to_date(trimmed, fmt) for fmt in FEED_DATE_FORMATS])
+    return F.coalesce(*[F.try_to_date(text, fmt) for fmt in FEED_DATE_FORMATS])
 
 
 def days_between(later: str | Column, earlier: str | Column) -> Column:

@@ -60,56 +60,41 @@ def rejection_scores(payments: DataFrame, split_date: dt.date) -> DataFrame:
     return scored.select("payment_id", vector_to_array("probability")[1].alias("p_rejected"))
 
 
-# A day belongs to the data's regular span when it holds at least this share of
-# the median daily volume; stray payments dated far ahead do not extend it.
-REGULAR_DAY_SHARE = 0.1
-
-
-def data_end(rows: DataFrame) -> dt.date | None:
-    """Last payment date with regular volume (one small aggregate per date)."""
-    daily = rows.groupBy("payment_date").agg(F.count(F.lit(1)).alias("n")).cache()
-    try:
-        median = daily.agg(F.percentile_approx("n", 0.5).alias("m")).first()["m"]
-        if median is None:
-            return None
-        return daily.where(F.col("n") >= F.lit(REGULAR_DAY_SHARE * median)).agg(F.max("payment_date").alias("d")).first()["d"]
-    finally:
-        daily.unpersist()
-
-
-def volume_forecast(payments: DataFrame, horizon: int = 14, history: int = 28, end: dt.date | None = None) -> DataFrame:
-    """Per merchant and day after the data ends: expected payment count and amount.
-
-    A seasonal-naive forecast: the mean over the last ``history`` days of the
-    merchant's payments on the forecast day's weekday, days without payments
-    counting as zero. Merchants without payments in that span are not forecast.
-    ``end`` defaults to the last day of regular volume (:func:`data_end`).
+# Days after which a payment counts half as much for a merchant's expected volume.
+HALF_LIFE_DAYS = 10
+
+
+def volume_forecast(payments: DataFrame, last_day: dt.date, horizon: int = 14) -> DataFrame:
+    """Per merchant and day of the ``horizon`` after ``last_day``: expected payment count and amount.
+
+    ``payments`` holds each payment once. A merchant's daily count is its payments up to
+    ``last_day``, each weighted by half per :data:`HALF_LIFE_DAYS` of age, over the weights of
+    all days, so every payment counts and merchants that stopped paying fade. Its amount is
+    that count times the merchant's mean payment. Merchants whose payments are all dated
+    later are expected to pay nothing.
     """
-    rows = distinct_valid_payments(payments)
-    end = end or data_end(rows)
-    rows = rows.where(F.col("payment_date") <= F.lit(end)) if end is not None else rows
-    if end is None:
-        return payments.sparkSession.createDataFrame(
-            [], "merchant_id string, forecast_date date, payments double, amount double"
-        )
-    start = end - dt.timedelta(days=history - 1)
-    weeks = history / 7.0
-    recent = rows.where(F.col("payment_date") >= F.lit(start))
-    per_weekday = recent.groupBy("merchant_id", F.dayofweek("payment_date").alias("dow")).agg(
-        (F.count(F.lit(1)) / F.lit(weeks)).alias("payments"),
-        (F.sum("payment_amount").cast("double") / F.lit(weeks)).alias("amount"),
-    )
-    days = F.sequence(F.lit(end + dt.timedelta(days=1)), F.lit(end + dt.timedelta(days=horizon)))
+    decay = 0.5 ** (1 / HALF_LIFE_DAYS)
+    age = F.datediff(F.lit(last_day), "payment_date")
+    daily = F.sum(F.when(age >= 0, F.pow(F.lit(decay), age)).otherwise(0.0)) * (1 - decay)
+    days = F.sequence(F.lit(last_day + dt.timedelta(days=1)), F.lit(last_day + dt.timedelta(days=horizon)))
     return (
-        recent.select("merchant_id")
-        .distinct()
-        .select("merchant_id", F.explode(days).alias("forecast_date"))
-        .withColumn("dow", F.dayofweek("forecast_date"))
-        .join(per_weekday, ["merchant_id", "dow"], "left")
+        payments.where(F.col("merchant_id").isNotNull())
+        .groupBy("merchant_id")
+        .agg(daily.alias("payments"), F.avg(F.col("payment_amount").cast("double")).alias("mean"))
         .select(
             "merchant_id",
-            "forecast_date",
-            F.coalesce("payments", F.lit(0.0)).alias("payments"),
-            F.coalesce("amount", F.lit(0.0)).alias("amount"),
+            F.explode(days).alias("forecast_date"),
+            "payments",
+            (F.col("payments") * F.coalesce("mean", F.lit(0.0))).alias("amount"),
         )
     )
+
+
+def forecast_with_holdout(payments: DataFrame, last_day: dt.date, horizon: int = 14) -> DataFrame:
+    """The forecast after ``last_day``, and, marked ``held_out``, that of the last ``horizon`` days from earlier payments."""
+    known_until = last_day - dt.timedelta(days=horizon)
+    earlier = payments.where(F.col("payment_date") <= F.lit(known_until))
+    columns = ("merchant_id", "forecast_date", "held_out", "payments", "amount")
+    coming = volume_forecast(payments, last_day, horizon).withColumn("held_out", F.lit(False))
+    tested = volume_forecast(earlier, known_until, horizon).withColumn("held_out", F.lit(True))
+    return coming.select(*columns).union(tested.select(*columns))

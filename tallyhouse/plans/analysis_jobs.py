@@ -8,10 +8,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import models, sketches
+from tallyhouse.operators.reports import current_payments
 from tallyhouse.sources import tables as t
 
 MODEL_SPLIT_DATE = dt.date(2024, 3, 10)
-FORECAST_DAYS = 14
+LAST_DAY = dt.date(2024, 3, 31)
 
 
 def approx_distinct_customers(spark: SparkSession, root: str) -> DataFrame:
@@ -34,6 +35,6 @@ def rejection_risk_model(spark: SparkSession, root: str, split_date: dt.date = M
     return models.rejection_scores(t.payments(spark, root), split_date)
 
 
-def merchant_volume_forecast(spark: SparkSession, root: str, horizon: int = FORECAST_DAYS) -> DataFrame:
-    """Daily payment count and amount per merchant for the days after the data ends."""
-    return models.volume_forecast(t.payments(spark, root), horizon)
+def merchant_volume_forecast(spark: SparkSession, root: str, last_day: dt.date = LAST_DAY) -> DataFrame:
+    """Daily payment count and amount per merchant: the fortnight after ``last_day``, and the one before as a test."""
+    return models.forecast_with_holdout(current_payments(t.payments(spark, root)), last_day)

@@ -62,7 +62,8 @@ def load_day_by_day(wh: Warehouse, payments: DataFrame, run_ts: dt.datetime) ->
 
     Day d's run sees new rows exactly when some valid row arrived on d, and its
     high mark is then d, so the list of arrival days drives the loop; days without
-    arrivals would change nothing and are skipped. The watermark is persisted by
+    arrivals would change nothing and are skipped. Lookups are loaded until no staged
+    name is missing from them. The watermark is persisted by
     every day's run and carried to the next one.
     """
     valid = validation.valid_payments(payments).persist(StorageLevel.MEMORY_AND_DISK)
@@ -72,12 +73,21 @@ def load_day_by_day(wh: Warehouse, payments: DataFrame, run_ts: dt.datetime) ->
             r["ingestion_date"]
             for r in valid.where(inc.is_new(w)).select("ingestion_date").distinct().orderBy("ingestion_date").collect()
         ]
+        unknown = sum(
+            valid.select(F.col(name).alias(key)).dropna().distinct().join(wh.read(table), key, "left_anti").count()
+            for name, table, key in (
+                ("payment_method", "dim_payment_method", "payment_method_name"),
+                ("status", "dim_payment_status", "payment_status_name"),
+            )
+        )
         for d in days:
             visible = valid.where(F.col("ingestion_date").isNull() | (F.col("ingestion_date") <= F.lit(d)))
             report = pipeline.RunReport()
             restaged = pipeline.restage_for_run(wh, visible, watermark=w)
             try:
-                pipeline.load_lookups(wh, restaged, run_ts, report)
+                if unknown:
+                    pipeline.load_lookups(wh, restaged, run_ts, report)
+                    unknown -= report.metrics["methods_added"] + report.metrics["statuses_added"]
                 pipeline.load_facts(wh, visible, run_ts, report, restaged=restaged, count_deleted=False, known=(w, d))
             finally:
                 restaged.unpersist()

@@ -114,6 +114,8 @@ class Warehouse:
         # Read with the file's own types and cast, so adopted tables written by
         # other tools (for example with zone-adjusted timestamps) read alike.
         schema = VERSIONED[name]
+        if current[1].startswith(f"{self.root}/"):
+            return self.spark.read.schema(schema).parquet(current[1])  # written here: no need to look into its files
         return self.spark.read.parquet(current[1]).select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
     def write_version(self, name: str, df: DataFrame, written_at: dt.datetime | None = None) -> str:

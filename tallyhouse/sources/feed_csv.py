@@ -28,8 +28,9 @@ from tallyhouse.schema import (
     PAYMENT_REQUIRED,
 )
 
-# A comma outside quotes: one followed by an even number of quote characters.
-FIELD_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field after its comma: quoted up to a quote before a comma or the end, else up to the next
+# comma. Possessive repeats never go back, so long fields neither slow the match nor exhaust the stack.
+FIELD = ',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*+)'
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
@@ -86,7 +87,7 @@ def field_text(raw: Column, trim_blanks: bool) -> Column:
 def _parse(lines: DataFrame, kinds: dict[str, str], required, max_length) -> DataFrame:
     """Tokenise and type feed lines; adds the typed columns and ``reasons``."""
     n = len(kinds)
-    tok = lines.withColumn("_f", F.split(F.col("line"), FIELD_SEPARATOR, -1))
+    tok = lines.withColumn("_f", F.regexp_extract_all(F.concat(F.lit(","), F.col("line")), F.lit(FIELD), 1))
     texts = {c: field_text(_field(F.col("_f"), i), kinds[c] != "text") for i, c in enumerate(kinds)}
     tok = tok.select("*", *[texts[c].alias(f"_t_{c}") for c in kinds])
     typed, bad_number, overflow, bad_date = {}, [], [], []

@@ -37,9 +37,8 @@ ANSWER_SCHEMA = T.StructType(
 def request_stream(spark: SparkSession, folder: str, pattern: str = "kpi_requests*.parquet", files_per_batch: int = 1) -> DataFrame:
     return (
         spark.readStream.schema(REQUEST_SCHEMA)
-        .option("pathGlobFilter", pattern)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
+        .parquet(f"{folder.rstrip('/')}/{pattern}")
     )
 
 

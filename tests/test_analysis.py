@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_root
 from tallyhouse.operators import models, sketches
+from tallyhouse.operators.reports import current_payments
 from tallyhouse.operators.validation import distinct_valid_payments, valid_payments
 from tallyhouse.sources import tables as t
 
@@ -78,18 +79,23 @@ def test_rejection_model_holdout_auc(spark):
     assert _auc(joined["p_rejected"].to_numpy(), joined["label"].to_numpy()) >= 0.6
 
 
-def test_forecast_holdout_accuracy(spark):
-    payments = _payments(spark)
-    rows = distinct_valid_payments(payments)
-    end = models.data_end(rows)
-    cut = end - dt.timedelta(days=14)
-    fc = models.volume_forecast(payments.where(F.col("payment_date") <= F.lit(cut)), horizon=14, end=cut)
-    predicted = fc.groupBy("merchant_id").agg(F.sum("payments").alias("p")).toPandas().set_index("merchant_id")["p"]
-    actual = (
-        rows.where((F.col("payment_date") > F.lit(cut)) & (F.col("payment_date") <= F.lit(end)))
-        .groupBy("merchant_id").count().toPandas().set_index("merchant_id")["count"]
+def test_forecast_covers_every_merchant_and_beats_the_plain_mean(spark):
+    payments = current_payments(_payments(spark))
+    last, first = dt.date(2024, 3, 31), dt.date(2024, 1, 1)
+    cut = last - dt.timedelta(days=14)
+    got = models.forecast_with_holdout(payments, last).toPandas()
+    assert got[["payments", "amount"]].min().min() >= 0 and not got.isna().any().any()
+    for held_out, since in ((False, None), (True, cut)):
+        rows = payments if since is None else payments.where(F.col("payment_date") <= F.lit(since))
+        merchants = {r["merchant_id"] for r in rows.select("merchant_id").distinct().collect()}
+        sizes = got[got.held_out == held_out].groupby("merchant_id").size()
+        assert set(sizes.index) == merchants and set(sizes) == {14}
+    day, one = F.col("payment_date"), F.lit(1)
+    known, actual = (day >= F.lit(first)) & (day <= F.lit(cut)), (day > F.lit(cut)) & (day <= F.lit(last))
+    sums = payments.groupBy("merchant_id").agg(
+        (F.sum(F.when(known, one).otherwise(0)) * 14 / ((cut - first).days + 1)).alias("plain"),
+        F.sum(F.when(actual, one).otherwise(0)).alias("actual"),
     )
-    both = pd.concat([predicted, actual], axis=1).fillna(0.0)
-    both.columns = ["p", "a"]
-    assert abs(both["p"].sum() - both["a"].sum()) <= 0.25 * both["a"].sum()
-    assert (both["p"] - both["a"]).abs().mean() < both["a"].abs().mean()
+    table = sums.toPandas().set_index("merchant_id").astype(float)
+    table = table.join(got[got.held_out].groupby("merchant_id")["payments"].sum(), how="inner")
+    assert (table.payments - table.actual).abs().sum() <= 0.85 * (table.plain - table.actual).abs().sum()

@@ -90,3 +90,20 @@ def test_tokens_agree_with_python_csv(spark):
         raw_mid = fields[1]
         expected = None if raw_mid in ("", "NULL") else raw_mid
         assert r["merchant_id"] == expected, r["line"]
+
+
+def test_quotes_inside_fields_and_very_long_quoted_fields(spark):
+    # Lines made up for the test: a bare quote, blanks inside a quoted date, and many doubled quotes.
+    long = '"' + '""' * 200_000 + '"'
+    lines = [
+        ("payments_1.csv", 2, '1,M1,2.50,5" card,Approved,2024-04-01,C1, 2024-04-02 '),
+        ("payments_1.csv", 3, '2,M1,2.50,card,Approved," 2024-04-01 ",C1,2024-04-02'),
+        ("payments_1.csv", 4, f"3,M1,2.50,{long},Approved,2024-04-01,C1,2024-04-02"),
+        ("payments_1.csv", 5, '4,"M,""1""",2.50,card,Approved,2024-04-01,C1,'),
+    ]
+    table = spark.createDataFrame(lines, "file_name string, line_no bigint, line string")
+    got = {r["line_no"]: r for r in feed_csv.parse_payment_lines(table).collect()}
+    assert got[2]["payment_method"] == '5" card' and got[2]["reasons"] == [] and str(got[2]["ingestion_date"]) == "2024-04-02"
+    assert got[3]["reasons"] == ["bad_date"]
+    assert got[4]["reasons"] == ["too_long"]
+    assert got[5]["merchant_id"] == 'M,"1"' and got[5]["ingestion_date"] is None
