@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +17,7 @@ from tallyhouse.operators import incremental as inc
 from tallyhouse.operators import scd2, validation
 from tallyhouse.plans import pipeline
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.schema import MERCHANT_DIM_COLUMNS
+from tallyhouse.schema import MERCHANT_DIM_COLUMNS, PAYMENT_COLUMNS
 from tallyhouse.session import fresh_dir
 from tallyhouse.sources import tables as t
 
@@ -62,38 +61,37 @@ def load_day_by_day(wh: Warehouse, payments: DataFrame, run_ts: dt.datetime) ->
 
     Day d's run sees new rows exactly when some valid row arrived on d, and its
     high mark is then d, so the list of arrival days drives the loop; days without
-    arrivals would change nothing and are skipped. Lookups are loaded until no staged
-    name is missing from them. The watermark is persisted by
+    arrivals would change nothing and are skipped. Staged rows are stored once by
+    payment date, and each day reads only the dates that it touches. Lookups are
+    loaded until no staged name is missing from them. The watermark is persisted by
     every day's run and carried to the next one.
     """
-    valid = validation.valid_payments(payments).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        w = inc.read_watermark(wh.read("load_control"))
-        days = [
-            r["ingestion_date"]
-            for r in valid.where(inc.is_new(w)).select("ingestion_date").distinct().orderBy("ingestion_date").collect()
-        ]
-        unknown = sum(
-            valid.select(F.col(name).alias(key)).dropna().distinct().join(wh.read(table), key, "left_anti").count()
-            for name, table, key in (
-                ("payment_method", "dim_payment_method", "payment_method_name"),
-                ("status", "dim_payment_status", "payment_status_name"),
-            )
+    w = inc.read_watermark(wh.read("load_control"))
+    staged = wh.stage_by_date(validation.valid_payments(payments).select(*PAYMENT_COLUMNS).distinct())
+    # At most one row per arrival day, holding calendar days.
+    arrivals = (
+        staged.where(inc.is_new(w))
+        .groupBy("ingestion_date")
+        .agg(F.collect_set("payment_date").alias("dates"))
+        .orderBy("ingestion_date")
+        .collect()
+    )
+    unknown = sum(
+        staged.select(F.col(name).alias(key)).dropna().distinct().join(wh.read(table), key, "left_anti").count()
+        for name, table, key in (
+            ("payment_method", "dim_payment_method", "payment_method_name"),
+            ("status", "dim_payment_status", "payment_status_name"),
         )
-        for d in days:
-            visible = valid.where(F.col("ingestion_date").isNull() | (F.col("ingestion_date") <= F.lit(d)))
-            report = pipeline.RunReport()
-            restaged = pipeline.restage_for_run(wh, visible, watermark=w)
-            try:
-                if unknown:
-                    pipeline.load_lookups(wh, restaged, run_ts, report)
-                    unknown -= report.metrics["methods_added"] + report.metrics["statuses_added"]
-                pipeline.load_facts(wh, visible, run_ts, report, restaged=restaged, count_deleted=False, known=(w, d))
-            finally:
-                restaged.unpersist()
-            w = d
-    finally:
-        valid.unpersist()
+    )
+    for d, dates in arrivals:
+        arrived = F.col("ingestion_date").isNull() | (F.col("ingestion_date") <= F.lit(d))
+        restaged = staged.where(F.col("payment_date").isin(dates) & arrived)
+        report = pipeline.RunReport()
+        if unknown:
+            pipeline.load_lookups(wh, restaged, run_ts, report)
+            unknown -= report.metrics["methods_added"] + report.metrics["statuses_added"]
+        pipeline.load_facts(wh, staged, run_ts, report, restaged=restaged, count_deleted=False, known=(w, d))
+        w = d
 
 
 def incremental_load_by_day(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:

@@ -23,6 +23,7 @@ from tallyhouse.operators import lookups, scd2, validation
 from tallyhouse.operators.joins import hot_keys, lookup_join
 from tallyhouse.plans.warehouse import FACT_TABLE, Warehouse
 from tallyhouse.schema import MERCHANT_DIM_COLUMNS
+from tallyhouse.session import cut_lineage
 from tallyhouse.sources import tables as t
 
 METRIC_NAMES = (
@@ -210,44 +211,43 @@ def load_facts(
     own_restaged = restaged is None
     if own_restaged:
         restaged = inc.valid_restaged(valid, w).persist(StorageLevel.MEMORY_AND_DISK)
-    # One row per (merchant, date): small, and cheap to recompute from ``restaged``.
-    pairs = fx.date_pairs(restaged).cache()
-    sizes = pairs.agg(F.sum("pair_rows").alias("rows"), F.count_distinct("payment_date").alias("dates")).first()
+    # One row per (merchant, date): small, and written out, since cached sets keep a partition per shuffle partition.
+    dim = wh.read("dim_merchant")
+    resolved = cut_lineage(fx.resolve_pairs(fx.date_pairs(restaged), dim))
+    sizes = resolved.agg(
+        F.sum("pair_rows").alias("rows"),
+        F.count_distinct("payment_date").alias("dates"),
+        F.count_if(F.col("merchant_fk") == fx.NO_MERCHANT).alias("unmatched"),
+    ).first()
     report.metrics["restaged_rows"] = int(sizes["rows"] or 0)
     report.metrics["touched_dates"] = int(sizes["dates"] or 0)
 
-    dim = wh.read("dim_merchant")
-    spans = fx.unmatched_spans(fx.resolve_pairs(pairs, dim)).cache()
-    placeholders = None
-    if spans.limit(1).count():
-        placeholders = fx.placeholder_rows(dim, spans).cache()
+    if sizes["unmatched"]:
+        placeholders = cut_lineage(fx.placeholder_rows(dim, fx.unmatched_spans(resolved)))
         kinds = {r["is_new"]: r["n"] for r in placeholders.groupBy("is_new").agg(F.count(F.lit(1)).alias("n")).collect()}
         report.metrics["placeholders_added"] = kinds.get(True, 0)
         report.metrics["placeholders_widened"] = kinds.get(False, 0)
         wh.write_version("dim_merchant", fx.apply_placeholders(dim, placeholders, run_ts), run_ts)
-        dim = wh.read("dim_merchant")
-
-    # Each placeholder spans all unmatched dates of its merchant, so every pair
-    # now resolves to a version.
-    resolved = fx.resolve_pairs(pairs, dim).cache()
+        # Each placeholder spans all unmatched dates of its merchant, so every pair
+        # now resolves to a version.
+        resolved = cut_lineage(fx.resolve_pairs(resolved.drop("merchant_fk"), wh.read("dim_merchant")))
     keyed = fx.attach_keys(
         restaged,
         resolved,
         wh.read("dim_payment_method"),
         wh.read("dim_payment_status"),
-        hot=fx.hot_pairs(pairs, report.metrics["restaged_rows"]),
+        hot=fx.hot_pairs(resolved, report.metrics["restaged_rows"]),
     )
     # Every restaged row yields exactly one fact: all lookups hold one row per key,
     # and method and status names were appended to their lookups beforehand.
     new_facts = fx.fact_rows(keyed, run_ts)
-    touched = pairs.select("payment_date").distinct()
+    touched = resolved.select("payment_date").distinct()
     if count_deleted:
         report.metrics["facts_deleted"] = inc.restage(wh.read_facts(), touched).count()
     report.metrics["facts_inserted"] = report.metrics["restaged_rows"]
     wh.replace_fact_partitions(new_facts)
-    for cached in (pairs, spans, placeholders, resolved) + ((restaged,) if own_restaged else ()):
-        if cached is not None:
-            cached.unpersist()
+    if own_restaged:
+        restaged.unpersist()
     if stop_after == "facts":
         raise StopRequested("stopped after the facts were written")
     wh.write_version("load_control", inc.advance_watermark(control, new_high), run_ts)

@@ -15,6 +15,7 @@ dates' files untouched.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -157,6 +158,12 @@ class Warehouse:
         self.write_version(name, df)
         return True
 
+    def stage_by_date(self, payments: DataFrame) -> DataFrame:
+        """``payments`` stored in a new folder by payment date and read back, for runs that read a few dates each."""
+        path = f"{self.root}/staged-{uuid.uuid4().hex[:12]}"
+        payments.hint("rebalance", "payment_date").write.partitionBy("payment_date").parquet(path)
+        return self.spark.read.schema(payments.schema).parquet(path).select(*payments.columns)
+
     # -- fact table ---------------------------------------------------------
     @property
     def fact_path(self) -> str:
