@@ -24,7 +24,7 @@ from tallyhouse.llm.tables import packed, stored, unpacked
 from tallyhouse.operators.keys import number_rows
 
 SEQUENCE_TOKENS = 1024
-# Documents of one length are placed in so many batches at most, which bounds the table of runs.
+# Documents of one length choose among open sequences in about so many batches, which bounds the table of runs.
 BATCHES_PER_LENGTH = 64
 END_TOKEN = 2
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -141,26 +141,33 @@ def plan_runs(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     open_bins = np.zeros(capacity + 1, np.int64)
     groups: dict[int, list[tuple[int, int]]] = {}  # gap: runs of sequences as (first, count)
     runs, number, sequences = [], 0, 0
+
+    def leave(gap: int, first: int, count: int) -> None:
+        if gap and count:
+            open_bins[gap] += count
+            groups.setdefault(gap, []).append((first, count))
+
     for size in np.flatnonzero(counts)[::-1].tolist():
-        batches = min(BATCHES_PER_LENGTH, int(counts[size]))
-        for batch in range(batches):
-            left = int(counts[size]) * (batch + 1) // batches - int(counts[size]) * batch // batches
-            while left:
-                gap = _best_gap(open_bins, size)
-                if gap is None:
-                    gap, first, taken = capacity, sequences, left
-                    sequences += left
-                else:
-                    first, count = groups[gap].pop()
-                    taken = min(left, count)
-                    open_bins[gap] -= taken
-                    if taken < count:
-                        groups[gap].append((first + taken, count - taken))
-                runs.append((number, first, capacity - gap))
-                if gap > size:
-                    open_bins[gap - size] += taken
-                    groups.setdefault(gap - size, []).append((first, taken))
-                number, left = number + taken, left - taken
+        left = int(counts[size])
+        batch = -(-left // BATCHES_PER_LENGTH)
+        while left and (gap := _best_gap(open_bins, size)) is not None:
+            first, count = groups[gap].pop()
+            taken = min(left, count, batch)
+            open_bins[gap] -= count
+            leave(gap, first + taken, count - taken)
+            leave(gap - size, first, taken)
+            runs.append((number, first, capacity - gap))
+            number, left = number + taken, left - taken
+        # Now no open sequence has room, so each new one takes all it can hold before the next opens.
+        # A run has one offset: the first item of every new sequence, then the second of each, and so on.
+        held = capacity // size
+        for place in range(min(held, left)):
+            runs.append((number, sequences, place * size))
+            number += -(-(left - place) // held)
+        full, rest = divmod(left, held)
+        leave(capacity - held * size, sequences, full)
+        leave(capacity - rest * size, sequences + full, int(rest > 0))
+        sequences += full + (rest > 0)
     columns = np.array(runs, np.int64).reshape(-1, 3).T
     return columns[0], columns[1], columns[2]
 

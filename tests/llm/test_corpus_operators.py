@@ -324,6 +324,18 @@ def test_few_sequences_are_wasted(scale):
     assert len(first) < 200_000
 
 
+@pytest.mark.parametrize(("size", "n"), [(10, 6400), (1, 65_536), (300, 5000), (1024, 70), (513, 1000), (7, 3)])
+def test_equal_pieces_fill_each_sequence(size, n):
+    counts = np.zeros(1025, np.int64)
+    counts[size] = n
+    first, sequence, offset = packing.plan_runs(counts)
+    number = np.arange(n)
+    at = np.searchsorted(first, number, side="right") - 1
+    places = set(zip((sequence[at] + number - first[at]).tolist(), offset[at].tolist(), strict=True))
+    held = 1024 // size
+    assert places == {(i // held, i % held * size) for i in range(n)}
+
+
 def test_curve_visits_neighbours():
     for dimensions, bits in ((2, 4), (3, 3)):
         grid = np.indices((1 << bits,) * dimensions).reshape(dimensions, -1)
