@@ -13,12 +13,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.tables import packed, unpacked
 
-# Entries match at most so many leading path segments and trailing domain labels.
-PATH_SEGMENTS, DOMAIN_LABELS = 3, 6
-
 
 def entry_keys(url: Column) -> Column:
-    """The entries that would match a URL: its host and parent domains, and its host with leading path segments.
+    """The entries that would match a URL: its host and all parent domains, and its host with any leading path segments.
 
     The scheme, user, port, query, fragment, a final slash and the host's case do not count.
     """
@@ -28,12 +25,12 @@ def entry_keys(url: Column) -> Column:
     labels = F.split(F.regexp_replace(host, r"\.$", ""), r"\.")
     segments = F.filter(F.split(F.regexp_replace(place, r"^[^/]*", ""), "/"), lambda s: s != "")
     domains = F.transform(
-        F.sequence(F.lit(1), F.least(F.size(labels), F.lit(DOMAIN_LABELS))),
+        F.sequence(F.lit(1), F.size(labels)),
         lambda n: F.array_join(F.slice(labels, -n, n), "."),
     )
     whole = F.array_join(labels, ".")
     paths = F.transform(
-        F.filter(F.sequence(F.lit(0), F.lit(PATH_SEGMENTS)), lambda n: (n > 0) & (n <= F.size(segments))),
+        F.filter(F.sequence(F.lit(0), F.size(segments)), lambda n: n > 0),
         lambda n: F.concat(whole, F.lit("/"), F.array_join(F.slice(segments, 1, n), "/")),
     )
     return F.when(host != "", F.array_distinct(F.concat(F.array(whole), domains, paths)))
