@@ -46,8 +46,8 @@ def split_item(text: bytes) -> tuple[bytes, bytes]:
     return (b". ".join(parts[:-1]), parts[-1]) if len(parts) > 1 else (text, b"")
 
 
-def _grams(words: list[bytes]) -> set[tuple[bytes, ...]]:
-    return {tuple(words[i : i + GRAM_WORDS]) for i in range(max(1, len(words) - GRAM_WORDS + 1))} if words else set()
+def _grams(words: list[bytes], size: int) -> set[tuple[bytes, ...]]:
+    return {tuple(words[i : i + size]) for i in range(len(words) - size + 1)} if words else set()
 
 
 class ItemIndex:
@@ -56,7 +56,10 @@ class ItemIndex:
     def __init__(self, items: list[tuple[object, bytes, bytes]]):
         texts = [words_of(question) + words_of(answer) for _, question, answer in items]
         self.ids = [item for item, _, _ in items]
-        self.questions = [_grams(words_of(question)) for _, question, _ in items]
+        asked = [words_of(question) for _, question, _ in items]
+        # A question shorter than a gram is one gram of its own length.
+        self.gram_words = [min(GRAM_WORDS, len(q)) for q in asked]
+        self.questions = [_grams(q, size) for q, size in zip(asked, self.gram_words, strict=True)]
         self.answers = [set(words_of(answer)) for _, _, answer in items]
         self.longest = max(map(len, texts), default=0)
         holders = Counter(w for t in texts for w in set(t))
@@ -115,10 +118,10 @@ def _leaks(index: ItemIndex, text: bytes | None, shares: tuple[float, float, flo
         found = index.search(terms, shares[0]) if len(terms) else []
         if found:
             passage = words[start : start + width]
-            grams, bag = _grams(passage), set(passage)
+            grams, bag = {size: _grams(passage, size) for size in {index.gram_words[i] for i, _ in found}}, set(passage)
             for item, score in found:
                 question, answer = index.questions[item], index.answers[item]
-                asked = len(question & grams) / len(question) if question else 1.0
+                asked = len(question & grams[index.gram_words[item]]) / len(question) if question else 1.0
                 answered = len(answer & bag) / len(answer) if answer else 1.0
                 if asked >= shares[1] and answered >= shares[2] and (asked, score) > best.get(item, (0, 0))[1::-1]:
                     best[item] = (score, asked, answered, start)
