@@ -13,7 +13,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from tallyhouse.llm.tables import stored
 from tallyhouse.operators.keys import number_rows
 from tallyhouse.session import cut_lineage
 
@@ -47,10 +49,11 @@ def hilbert_index(steps: list[np.ndarray], bits: int) -> np.ndarray:
     return index
 
 
-def text_rank(column: Column | str) -> Column:
-    """A number that orders strings by their first six bytes; null stays null."""
-    head = F.substring(F.hex(F.encode(column, "UTF-8")), 1, 12)
-    return F.conv(F.rpad(head, 12, "0"), 16, 10).cast("double")
+def ranked(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` with the strings of column ``name`` replaced by their places among all its distinct ones; null stays null."""
+    # Stored, so that Spark knows its size and sends a small table to the rows instead of shuffling them.
+    places = stored(number_rows(rows.select(name).dropna().distinct(), [name], -1, "__place"), "places")
+    return rows.join(places, name, "left").drop(name).withColumnRenamed("__place", name)
 
 
 def curve_shards(
@@ -58,13 +61,17 @@ def curve_shards(
 ) -> DataFrame:
     """``docs`` with ``shard`` (0 to ``shards - 1``) and ``slot``, its place there from 0.
 
-    ``dimensions`` are numeric expressions over ``docs``; nulls take the lowest step. Shard
+    ``dimensions`` are numbers or strings over ``docs``; nulls take the lowest step. Shard
     sizes differ by one row at most. ``tie_break`` columns order the rows of one cell of the
     curve, so that a cell with very many rows is sorted by many tasks; only rows that agree
     in them and in every dimension may change places between runs.
     """
     names = [f"__dimension_{i}" for i in range(len(dimensions))]
-    valued = cut_lineage(docs.select("*", *[d.cast("double").alias(n) for d, n in zip(dimensions, names, strict=True)]))
+    valued = cut_lineage(docs.select("*", *[d.alias(n) for d, n in zip(dimensions, names, strict=True)]))
+    for name in names:
+        if isinstance(valued.schema[name].dataType, StringType):
+            valued = ranked(valued, name)
+    valued = valued.withColumns({n: F.col(n).cast("double") for n in names})
     cuts = [i / (1 << bits) for i in range(1, 1 << bits)]
     found = valued.agg(*[F.percentile_approx(n, cuts, 10_000).alias(n) for n in names]).first()
     edges = [np.unique(found[n] or []) for n in names]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.decontaminate import benchmark_leaks
 from tallyhouse.llm.hamming_search import nearest_codes, sign_code
-from tallyhouse.llm.hilbert_shards import curve_shards, text_rank
+from tallyhouse.llm.hilbert_shards import curve_shards
 from tallyhouse.llm.licences import licence_notices
 from tallyhouse.llm.line_dedup import drop_repeated_lines, text_digest
 from tallyhouse.llm.ngram_join import near_duplicates
@@ -73,7 +73,7 @@ def curve_sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
         "lang",
         "source",
     )
-    dimensions = [text_rank("lang"), text_rank("source"), F.col("size")]
+    dimensions = [F.col("lang"), F.col("source"), F.col("size")]
     sharded = curve_shards(docs, dimensions, SHARDS, ["size", "text_crc32", "doc_id"])
     return sharded.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")

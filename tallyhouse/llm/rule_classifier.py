@@ -22,6 +22,8 @@ from tallyhouse.session import cut_lineage
 SAMPLE_ROWS = 20_000
 TREES, DEPTH, PENALTY = 16, 3, 0.002
 THRESHOLD = 0.3
+# Repetition is measured within pieces of so many words, since long texts repeat words anyway.
+PIECE_WORDS = 50
 
 
 def text_statistics(text: Column) -> dict[str, Column]:
@@ -34,13 +36,18 @@ def text_statistics(text: Column) -> dict[str, Column]:
     def share(part: Column, whole: Column) -> Column:
         return F.coalesce(part / F.nullif(whole, F.lit(0)), F.lit(0.0)).cast("double")
 
+    def distinct_nearby(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), F.lit(PIECE_WORDS))
+        return F.aggregate(starts, F.lit(0), lambda total, i: total + F.size(F.array_distinct(F.slice(words, i, PIECE_WORDS))))
+
     return {
         "log_words": F.log1p(n.cast("double")),
         "mean_word": share(F.length(F.regexp_replace(text, r"[ \n\t\r]+", "")), n),
         "capitals": share(F.length(F.regexp_replace(text, r"[^\p{Lu}]+", "")), chars),
         "symbols": share(F.length(F.regexp_replace(text, r"[\p{L}\s.,]+", "")), chars),
         "distinct_words": share(F.size(F.array_distinct(words)), n),
-        "distinct_of_first": share(F.size(F.array_distinct(F.slice(words, 1, 50))), F.least(n, F.lit(50))),
+        # The mean over all pieces, by their lengths. As a lambda's variable the words are split once, not per piece.
+        "distinct_nearby": share(F.transform(F.array(words), distinct_nearby)[0], n),
     }
 
 

@@ -16,7 +16,7 @@ from tallyhouse.llm import decontaminate, hilbert_shards, ngram_join, packing
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.decontaminate import ItemIndex, benchmark_leaks, drop_contaminated
 from tallyhouse.llm.hamming_search import nearest_codes, sign_code
-from tallyhouse.llm.hilbert_shards import curve_shards, hilbert_index, text_rank
+from tallyhouse.llm.hilbert_shards import curve_shards, hilbert_index
 from tallyhouse.llm.licences import TEMPLATES, bigrams, licence_notices, normalised_words
 from tallyhouse.llm.line_dedup import drop_repeated_lines, text_digest
 from tallyhouse.llm.ngram_join import keep_one_of_each, near_duplicates
@@ -349,7 +349,7 @@ def test_shards_are_even_and_narrow(spark, tmp_path):
     rng = random.Random(2)
     rows = [(i, rng.choice("abcdefgh"), rng.randrange(1000)) for i in range(3000)] + [(1, None, None)] * 50 + [(7, "z", 5)] * 950
     table = spark.createDataFrame(rows, "doc_id bigint, source string, size bigint")
-    got = curve_shards(table, [text_rank("source"), F.col("size")], 16, ["size", "doc_id"])
+    got = curve_shards(table, [F.col("source"), F.col("size")], 16, ["size", "doc_id"])
     shards = defaultdict(list)
     for r in got.collect():
         shards[r["shard"]].append(r)
