@@ -9,6 +9,8 @@ work is done by built-in column functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,13 +23,22 @@ PATTERNS = {
     "address": rf"(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\w|\.\d)",
     "date": r"(?<![\w\-])\d{4}-\d{2}-\d{2}(?![\w\-])",
     "phone": r"(?<!\w)(?:\+\d{1,3}[ .\-]?)?\(?\d{3}\)?[ .\-]\d{3}[ .\-]\d{4}(?!\w)",
-    "card": r"(?<!\w)\d(?:[ \-]?\d){12,18}(?!\w)",
 }
-ANY = "|".join(PATTERNS.values())
+_OTHERS = "|".join(PATTERNS.values())
+# Neighbouring groups of digits, 13 digits or more, up to where another kind of value starts. Cards are
+# looked for inside. Possessive repeats keep long tables of numbers from exhausting the stack.
+NUMBERS = rf"(?<!\w)(?=\d(?:[ \-]?\d){{12}})\d++(?!\w)(?:[ \-](?!{_OTHERS})\d++(?!\w))*+"
+ANY = f"{_OTHERS}|{NUMBERS}"
+CARD_DIGITS = (13, 19)
 # The Gregorian calendar repeats after 146,097 days, which are 189 times 773.
 FIRST_DAY, DAY_HALVES = "1800-01-01", (189, 773)
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, also where lambdas inside read it many times."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _noise(key: str, *parts: Column) -> Column:
     """64 hex digits that depend on the key and all parts."""
     return F.sha2(F.concat_ws("|", F.lit(key), *[p.cast("string") for p in parts]), 256)
@@ -64,16 +75,19 @@ def _permuted_text(text: Column, key: str) -> Column:
 
         return F.array_join(F.transform(F.split(part, ""), shift), "")
 
+    def shifted_by(part: Column, noise: Column) -> Column:
+        return _let(noise, lambda once: shifted(part, once))
+
     def turn(state: Column, step: Column) -> Column:
         left, right = state["a"], state["b"]
         return F.struct(
-            F.when(step % 2 == 0, shifted(left, _noise(key, step, right))).otherwise(left).alias("a"),
-            F.when(step % 2 == 1, shifted(right, _noise(key, step, left))).otherwise(right).alias("b"),
+            F.when(step % 2 == 0, shifted_by(left, _noise(key, step, right))).otherwise(left).alias("a"),
+            F.when(step % 2 == 1, shifted_by(right, _noise(key, step, left))).otherwise(right).alias("b"),
         )
 
     start = F.struct(F.substr(text, F.lit(1), half).alias("a"), F.substr(text, half + 1).alias("b"))
     done = F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), start, turn)
-    return F.concat(done["a"], done["b"])
+    return _let(done, lambda halves: F.concat(halves["a"], halves["b"]))
 
 
 def _digits(text: Column) -> Column:
@@ -83,10 +97,55 @@ def _digits(text: Column) -> Column:
 def _refilled(text: Column, digits: Column) -> Column:
     """``text`` with its digits replaced in order by ``digits``."""
 
-    def add(done: Column, char: Column) -> Column:
-        return F.concat(done, F.when(char.between("0", "9"), F.substr(digits, F.length(_digits(done)) + 1, F.lit(1))).otherwise(char))
+    def fill(digits: Column) -> Column:
+        def add(done: Column, char: Column) -> Column:
+            return F.concat(done, F.when(char.between("0", "9"), F.substr(digits, F.length(_digits(done)) + 1, F.lit(1))).otherwise(char))
+
+        return F.aggregate(F.split(text, ""), F.lit(""), add)
+
+    return _let(digits, fill)
+
+
+def _is_card(digits: Column) -> Column:
+    return F.length(digits).between(*CARD_DIGITS) & F.call_function("luhn_check", digits)
+
+
+def card_parts(value: Column) -> Column:
+    """``value`` cut into an array of card numbers and what stands between them; other values stay whole.
+
+    A card is a run of whole groups of digits. Of runs that overlap, the longer one counts, then the first.
+    """
+
+    def cut(groups: Column) -> Column:
+        def text(i: Column, n: Column) -> Column:
+            return F.array_join(F.slice(groups, i, n), "")
+
+        # Per group, the longest card that starts there, as 100 times its digits plus its groups; 0 for none.
+        def longest(i: Column) -> Column:
+            sizes = F.sequence(F.lit(1), F.least(F.size(groups) - i + 1, F.lit(CARD_DIGITS[1])))
+            return F.aggregate(
+                sizes,
+                F.lit(0),
+                lambda best, n: _let(_digits(text(i, n)), lambda d: F.when(_is_card(d), F.length(d) * 100 + n).otherwise(best)),
+            )
+
+        def choose(cards: Column) -> Column:
+            def step(state: Column, i: Column) -> Column:
+                card = F.element_at(cards, i)
+                n = card % 100
+                longer = F.exists(F.slice(cards, i, F.greatest(n, F.lit(1))), lambda c: F.floor(c / 100) > F.floor(card / 100))
+                taken = F.when((card > 0) & ~longer, n).otherwise(F.lit(1))
+                return F.when(i < state["next"], state).otherwise(
+                    F.struct(F.concat(state["parts"], F.array(text(i, taken))).alias("parts"), (i + taken).alias("next"))
+                )
+
+            start = F.struct(F.array().cast("array<string>").alias("parts"), F.lit(1).alias("next"))
+            return F.aggregate(F.sequence(F.lit(1), F.size(groups)), start, step, lambda state: state["parts"])
+
+        return _let(F.transform(F.sequence(F.lit(1), F.size(groups)), longest), choose)
 
-    return F.aggregate(F.split(text, ""), F.lit(""), add)
+    numbers = value.rlike(r"^[\d \-]+$") & (F.length(_digits(value)) >= CARD_DIGITS[0])
+    return F.when(numbers, _let(F.regexp_extract_all(value, F.lit(r"\d+[ \-]?"), 0), cut)).otherwise(F.array(value))
 
 
 def pseudonym(value: Column, key: str) -> Column:
@@ -98,9 +157,12 @@ def pseudonym(value: Column, key: str) -> Column:
     day = F.datediff(value.try_cast("date"), F.lit(FIRST_DAY).cast("date"))
     moved = _permuted_pair(F.floor(day / DAY_HALVES[1]), day % DAY_HALVES[1], DAY_HALVES, key + "|date")
     body = _permuted_text(F.substr(digits, F.lit(1), F.length(digits) - 1), key + "|card")
-    check = F.filter(
-        F.sequence(F.lit(0), F.lit(9)), lambda d: F.call_function("luhn_check", F.concat(body, d.cast("string")))
-    )
+
+    def checked(body: Column) -> Column:
+        """``body`` with its check digit."""
+        ends = F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: F.concat(body, d.cast("string")))
+        return F.filter(ends, lambda number: F.call_function("luhn_check", number))[0]
+
     country = F.substr(digits, F.lit(1), F.length(digits) - 10)
     phone = F.concat(country, _permuted_text(F.right(digits, F.lit(10)), key + "|phone"))
 
@@ -118,9 +180,7 @@ def pseudonym(value: Column, key: str) -> Column:
             F.date_add(F.lit(FIRST_DAY).cast("date"), (moved["a"] * DAY_HALVES[1] + moved["b"]).cast("int")).cast("string"),
         )
         .when(shaped("phone"), _refilled(value, phone))
-        .when(
-            shaped("card") & F.call_function("luhn_check", digits), _refilled(value, F.concat(body, check[0].cast("string")))
-        )
+        .when(value.rlike(r"^[\d \-]+$") & _is_card(digits), _refilled(value, _let(body, checked)))
         .otherwise(value)
     )
 
@@ -134,10 +194,11 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
     """
     text = F.col("row")[text_col]
     found = packed(docs).withColumn("values", F.coalesce(F.regexp_extract_all(text, F.lit(f"({ANY})"), 0), F.array().cast("array<string>")))
-    named = found.withColumn("names", F.transform("values", lambda v: pseudonym(v, key)))
+    parted = found.withColumn("parts", F.transform("values", card_parts))
+    named = parted.withColumn("names", F.transform("parts", lambda parts: F.transform(parts, lambda v: pseudonym(v, key))))
     between = F.split(text, ANY, -1)
-    joined = F.array_join(F.zip_with(between, "names", lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    changed = F.size(F.filter(F.zip_with("values", "names", lambda a, b: a != b), lambda x: x))
+    joined = F.array_join(F.zip_with(between, "names", lambda a, b: F.concat(a, F.coalesce(F.array_join(b, ""), F.lit("")))), "")
+    changed = F.size(F.filter(F.zip_with(F.flatten("parts"), F.flatten("names"), lambda a, b: a != b), lambda x: x))
     return unpacked(
         named,
         docs.columns,
