@@ -17,8 +17,12 @@ from tallyhouse.llm.packing import pack_documents
 from tallyhouse.llm.pseudonyms import pseudonymise
 from tallyhouse.llm.rule_classifier import score_quality
 from tallyhouse.llm.tables import read
+from tallyhouse.llm.tensored_minhash import near_duplicate_components
+from tallyhouse.llm.whitening import whiten
 
 SHARDS = 16
+# Embeddings are whitened in fixed point: so many steps to one, and what is added to make them positive.
+STEPS, OFFSET = 64, 1_000_000
 
 
 def rank_file() -> str:
@@ -83,3 +87,17 @@ def curve_sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def licences_found(spark: SparkSession, folder: str) -> DataFrame:
     """The licence notices of every document."""
     return licence_notices(read(spark, folder, "documents"))
+
+
+def minhash_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate component of every document, by two-word shingles."""
+    return near_duplicate_components(read(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The leading whitened components of every embedding whose entries are all finite numbers."""
+    entries = F.transform("embedding", lambda c: c.cast("double"))
+    finite = F.forall(entries, lambda c: F.coalesce(F.abs(c) < float("inf"), F.lit(False)))
+    steps = F.transform(entries, lambda c: F.floor(c * STEPS) + OFFSET)
+    vectors = read(spark, folder, "embeddings").where(F.col("embedding").isNotNull() & finite)
+    return whiten(vectors.select("vec_id", steps.alias("steps")), "vec_id", "steps")
