@@ -66,7 +66,7 @@ def turns_with_faults(turns: DataFrame) -> DataFrame:
     return rows.withColumn("earlier", before).withColumn("fault", fault).drop("earlier")
 
 
-def repair_plans(turns: DataFrame) -> DataFrame:
+def repair_plans(turns: DataFrame, segment_rows: int = SEGMENT_ROWS) -> DataFrame:
     """The cheapest repair of each conversation of ``turns(conv_id, turn, role, text)``, one row per ``conv_id``.
 
     ``audit`` holds the initials of the edits in order: Keep (free), Rerole to user or assistant
@@ -78,7 +78,7 @@ def repair_plans(turns: DataFrame) -> DataFrame:
 
     Null roles and texts count as one blank; rows without a turn come first; a repeated row is a
     duplicate; a null ``conv_id`` is a conversation of its own. An empty table gives no rows. Other
-    columns are not read. Each conversation is read by one task, in order, and never held whole.
+    columns are not read. Each conversation is read by one task, in order, ``segment_rows`` at a time.
     """
     kind = turns.schema["conv_id"].dataType.simpleString()
     columns = ", ".join(f"{name} bigint" for name in COUNTS) + ", audit string, repaired_sha256 string"
@@ -92,7 +92,7 @@ def repair_plans(turns: DataFrame) -> DataFrame:
                 if current is None or conv_id != current.conv_id:
                     if current:
                         done.append(current.finish())
-                    current = Repair(conv_id)
+                    current = Repair(conv_id, segment_rows)
                 current.add(*row)
             if done:
                 yield pa.RecordBatch.from_pylist(done, schema)
@@ -107,8 +107,8 @@ def repair_plans(turns: DataFrame) -> DataFrame:
 class Repair:
     """The repair of one conversation whose rows arrive in order."""
 
-    def __init__(self, conv_id):
-        self.conv_id = conv_id
+    def __init__(self, conv_id, segment_rows: int):
+        self.conv_id, self.segment_rows = conv_id, segment_rows
         self.counts = dict.fromkeys(FAULTS, 0)
         self.illegal = self.distinct_turns = 0
         self.first_turn = self.last_turn = self.last_initial = None
@@ -119,7 +119,7 @@ class Repair:
         self.audit: list[str] = []
 
     def add(self, turn: int | None, role: str, text: str, fault: str | None) -> None:
-        if len(self.rows) == SEGMENT_ROWS:
+        if len(self.rows) == self.segment_rows:
             self._advance(range(4))
         if fault:
             self.counts[fault] += 1

@@ -1,16 +1,24 @@
 """Exact overlaps of shingle sets that an earlier step has brought together.
 
-Sets are rows ``(set_id, n, grams)``: an id made from the set, its size and its sorted 64-bit
-shingle hashes, packed. A set may have many equal rows.
+Sets are rows ``(set_id, n, grams)``, one for each: an id made from the set, its size and its
+sorted 64-bit shingle hashes, packed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.shingles import WordHashes, shingle_set
+from tallyhouse.llm.tables import rows_at_once, stored
+
+ROWS_AT_ONCE = 1000
+
 # What one block of a family may hold: sets, and shingles in all of them.
 BLOCK_SETS = 1024
 BLOCK_SHINGLES = 2_000_000
@@ -18,10 +26,29 @@ BLOCK_SHINGLES = 2_000_000
 SLICE_SHINGLES = 4096
 
 
-def sets_of(sets: DataFrame, ids: DataFrame) -> DataFrame:
-    """One row ``(set_id, n, grams)`` for each of the distinct ``ids``."""
-    held = sets.select("set_id", "n", "grams").join(ids, "set_id", "left_semi")
-    return held.groupBy("set_id").agg(F.first("n").alias("n"), F.first("grams").alias("grams"))
+def set_hash(grams: np.ndarray) -> int:
+    """The signed 64-bit id of a shingle set."""
+    return int(np.uint64(xxhash.xxh3_64_intdigest(grams.tobytes())).astype(np.int64))
+
+
+def read_sets(docs: DataFrame, id_col: str, text_col: str, words: int, wanted: DataFrame) -> DataFrame:
+    """``(set_id, n, grams)`` of the ``wanted(set_id, id)`` sets, one row each.
+
+    They are read again from the texts, which are smaller than the shingles of all documents.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            sets = [shingle_set(text.as_py(), hashes, words) for text in batch["text"]]
+            packed = pa.array([s.tobytes() for s in sets], pa.binary())
+            yield pa.RecordBatch.from_pydict({"set_id": [set_hash(s) for s in sets], "n": [len(s) for s in sets], "grams": packed})
+
+    texts = docs.select(F.col(id_col).alias("own"), F.col(text_col).cast("binary").alias("text"))
+    held = texts.join(wanted.select("id"), F.col("own").eqNullSafe(F.col("id")), "left_semi").select("text")
+    with rows_at_once(docs.sparkSession, ROWS_AT_ONCE):
+        found = held.mapInArrow(read, "set_id bigint, n bigint, grams binary")
+        return stored(found.groupBy("set_id").agg(F.first("n").alias("n"), F.first("grams").alias("grams")), "sets-met")
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -35,10 +62,8 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         ]
         return pa.array(counts, pa.int64())
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    one = sets_of(sets, ids)
-    left = one.select(F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("grams").alias("grams_a"))
-    right = one.select(F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("grams").alias("grams_b"))
+    left = sets.select(F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("grams").alias("grams_a"))
+    right = sets.select(F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("grams").alias("grams_b"))
     near = (100 * F.least("n_a", "n_b")) >= (percent * F.greatest("n_a", "n_b"))
     both = pairs.join(left, "a").join(right, "b").where(near).withColumn("common", common("grams_a", "grams_b"))
     return both.where(100 * F.col("common") >= percent * (F.col("n_a") + F.col("n_b") - F.col("common"))).select("a", "b")
@@ -52,7 +77,7 @@ def block_links(sets: DataFrame, families: DataFrame, percent: int) -> DataFrame
     group; no pair of sets is written out.
     """
     members = families.select(F.col("node").alias("set_id"), F.col("component").alias("family"))
-    one = sets_of(sets, members.select("set_id")).join(members, "set_id")
+    one = sets.join(members, "set_id")
     sizes = one.groupBy("family").agg(F.count("*").alias("sets"), F.sum("n").alias("shingles"))
     blocks = F.ceil(F.greatest(F.col("sets") / BLOCK_SETS, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
     placed = one.join(sizes.select("family", blocks.alias("blocks")), "family").withColumn(

@@ -18,12 +18,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.components import connected_components
-from tallyhouse.llm.overlaps import block_links, similar_pairs
+from tallyhouse.llm.overlaps import block_links, read_sets, set_hash, similar_pairs
 from tallyhouse.llm.shingles import WordHashes, shingle_set
 from tallyhouse.llm.tables import rows_at_once, stored
 
@@ -46,9 +45,11 @@ def near_duplicate_components(
     link like any equal texts, so all rows with the smallest id are kept; a null id is never a
     component's id unless all its rows lack one. Other columns of ``docs`` are not read.
     """
-    sets = stored_sets(docs, id_col, text_col, words)
-    buckets = stored(table_buckets(sets), "minhash-buckets")
-    component = component_of_sets(sets, buckets, percent)
+    sets = keyed_sets(docs, id_col, text_col, words)
+    led = table_buckets(sets)
+    met = stored(led.where("leader != high").drop("high"), "minhash-met")
+    wanted = sets.join(met.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id").agg(F.min("id").alias("id"))
+    component = component_of_sets(read_sets(docs, id_col, text_col, words, wanted), met, percent)
     labelled = sets.select("id", "set_id", "n").join(component, "set_id", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "set_id"))
     smallest = labelled.where("n > 0").groupBy("component").agg(F.min("id").alias("smallest"))
@@ -61,8 +62,8 @@ def near_duplicate_components(
     )
 
 
-def stored_sets(docs: DataFrame, id_col: str, text_col: str, words: int) -> DataFrame:
-    """``(id, set_id, n, grams, first, second)``: each row's shingle set, packed, and its two collections of short keys."""
+def keyed_sets(docs: DataFrame, id_col: str, text_col: str, words: int) -> DataFrame:
+    """``(id, set_id, n, first, second)``: each row's shingle set by its hash and size, and its two collections of short keys."""
     kind = docs.schema[id_col].dataType.simpleString()
     factors = hash_factors()
 
@@ -74,9 +75,8 @@ def stored_sets(docs: DataFrame, id_col: str, text_col: str, words: int) -> Data
             yield pa.RecordBatch.from_pydict(
                 {
                     "id": batch["id"],
-                    "set_id": np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], np.uint64).astype(np.int64),
+                    "set_id": [set_hash(s) for s in sets],
                     "n": np.array([len(s) for s in sets], np.int64),
-                    "grams": pa.array([s.tobytes() for s in sets], pa.binary()),
                     "first": pa.array([k[:SHORT_KEYS] for k in keys], pa.list_(pa.int64())),
                     "second": pa.array([k[SHORT_KEYS:] for k in keys], pa.list_(pa.int64())),
                 }
@@ -85,9 +85,7 @@ def stored_sets(docs: DataFrame, id_col: str, text_col: str, words: int) -> Data
     columns = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     with rows_at_once(docs.sparkSession, ROWS_AT_ONCE):
         return stored(
-            columns.mapInArrow(
-                read, f"id {kind}, set_id bigint, n bigint, grams binary, first array<bigint>, second array<bigint>"
-            ),
+            columns.mapInArrow(read, f"id {kind}, set_id bigint, n bigint, first array<bigint>, second array<bigint>"),
             "minhash-sets",
         )
 
@@ -112,7 +110,10 @@ def short_keys(grams: np.ndarray, factors: np.ndarray) -> np.ndarray:
 
 
 def table_buckets(sets: DataFrame) -> DataFrame:
-    """``(bucket, set_id)`` for every table bucket of a set that may hold another one too."""
+    """``(bucket, set_id, leader, high, size)`` for every table bucket of a set that may hold another one too.
+
+    ``leader`` and ``high`` are the bucket's smallest and largest set, ``size`` is how many it has.
+    """
     short = sets.select("set_id", F.explode(F.concat("first", "second")).alias("key"))
     shared = short.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low != high")
     held = short.join(shared.select("key"), "key", "left_semi").groupBy("set_id").agg(F.collect_set("key").alias("held"))
@@ -120,14 +121,17 @@ def table_buckets(sets: DataFrame) -> DataFrame:
         "set_id", F.array_intersect("first", "held").alias("first"), F.array_intersect("second", "held").alias("second")
     )
     pairs = own.withColumn("a", F.explode("first")).select("set_id", "a", F.explode("second").alias("b"))
-    return pairs.select(F.xxhash64("a", "b").alias("bucket"), "set_id").distinct()
+    buckets = stored(pairs.select(F.xxhash64("a", "b").alias("bucket"), "set_id").distinct(), "minhash-buckets")
+    return buckets.join(
+        buckets.groupBy("bucket").agg(
+            F.min("set_id").alias("leader"), F.max("set_id").alias("high"), F.count("*").alias("size")
+        ),
+        "bucket",
+    )
 
 
-def component_of_sets(sets: DataFrame, buckets: DataFrame, percent: int) -> DataFrame:
-    """``(set_id, component)`` of the sets that link with another one of a bucket."""
-    led = buckets.groupBy("bucket").agg(F.min("set_id").alias("leader"), F.max("set_id").alias("high"), F.count("*").alias("size"))
-    led = led.where("leader != high")
-    met = stored(buckets.join(led.select("bucket", "leader", "size"), "bucket"), "minhash-met")
+def component_of_sets(sets: DataFrame, met: DataFrame, percent: int) -> DataFrame:
+    """``(set_id, component)`` of the ``sets`` that link with another one of a bucket of ``met(bucket, set_id, leader, size)``."""
     stars = met.where("set_id != leader").select(F.col("set_id").alias("a"), F.col("leader").alias("b")).distinct()
     links = stored(similar_pairs(stars, sets, percent), "minhash-links")
     component = stored(connected_components(links), "minhash-components").select(
