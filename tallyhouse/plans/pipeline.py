@@ -2,9 +2,9 @@
 facts of touched dates, advance the watermark.
 
 Write order is the recovery plan: dimensions, then placeholders, then facts, then
-the watermark. A run stopped anywhere before the watermark is simply run again
-with the same inputs: it finds the same new rows and touched dates, the merges
-are idempotent, and the touched fact partitions are replaced whole.
+the watermark, which becomes current together with the facts. A run stopped anywhere
+before that is simply run again with the same inputs: it finds the same new rows and
+touched dates, the merges are idempotent, and the touched dates are replaced whole.
 """
 
 from __future__ import annotations
@@ -58,17 +58,16 @@ class RunReport:
 def seed_from_tables(wh: Warehouse, spark: SparkSession, data_root: str) -> None:
     """Create a warehouse whose state is the one earlier loads left in ``data_root``.
 
-    Control, lookup and merchant tables are registered where they are (they are
-    never written in place); the fact table is copied, partitioned by date.
+    All tables are registered where they are: none is ever written in place.
     """
     for name, source in (
         ("load_control", "load_control"),
         ("dim_payment_method", "method_keys"),
         ("dim_payment_status", "status_keys"),
         ("dim_merchant", "merchant_versions"),
+        (FACT_TABLE, "posted_payments"),
     ):
         wh.adopt(name, t.table_path(data_root, source))
-    wh.create_if_missing(FACT_TABLE, t.facts(spark, data_root))
 
 
 def init_warehouse(wh: Warehouse, now: dt.datetime | None = None) -> DataFrame:
@@ -191,7 +190,7 @@ def load_facts(
 
     With no valid row newer than the watermark nothing is written. Otherwise every
     valid staged row on a touched date yields one fact; placeholders are written to
-    the merchant dimension first, the touched date partitions are replaced, and the
+    the merchant dimension first, the touched dates are replaced, and the
     watermark moves last. ``count_deleted`` counts the replaced fact rows for the
     run report (one extra read of the touched dates). A caller that already knows
     the stored watermark and the new high mark passes them as ``known`` and saves
@@ -245,12 +244,13 @@ def load_facts(
     if count_deleted:
         report.metrics["facts_deleted"] = inc.restage(wh.read_facts(), touched).count()
     report.metrics["facts_inserted"] = report.metrics["restaged_rows"]
-    wh.replace_fact_partitions(new_facts)
-    if own_restaged:
-        restaged.unpersist()
-    if stop_after == "facts":
-        raise StopRequested("stopped after the facts were written")
-    wh.write_version("load_control", inc.advance_watermark(control, new_high), run_ts)
+    with wh.one_commit():
+        wh.replace_fact_dates(new_facts, written_at=run_ts)
+        if own_restaged:
+            restaged.unpersist()
+        if stop_after == "facts":
+            raise StopRequested("stopped after the facts were written")
+        wh.write_version("load_control", inc.advance_watermark(control, new_high), run_ts)
 
 
 def run_etl(

@@ -7,15 +7,21 @@ A version becomes current only once its write has committed and a row pointing t
 it is appended to the manifest (``<root>/_manifest``), so readers never see a
 partial table and a failed write leaves the previous version current.
 
-The fact table is one folder partitioned by ``payment_date``; a load replaces
-exactly the partitions it writes (dynamic partition overwrite), leaving other
-dates' files untouched.
+The fact table is known date by date: the manifest names, for each replaced payment
+date, the load whose folder holds its current rows, and all other dates lie in the
+table that was there first. A load writes only the dates it touches, and they become
+current together with whatever else is registered in the same
+:meth:`Warehouse.one_commit`, so an existing table of any size is taken over where
+it lies and readers never see half a load.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +44,7 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("version", T.LongType()),
         T.StructField("path", T.StringType()),
         T.StructField("written_at", T.TimestampNTZType()),
+        T.StructField("payment_date", T.DateType()),
     ]
 )
 
@@ -70,6 +77,8 @@ VERSIONED = {
     "feed_rejects": FEED_REJECT_SCHEMA,
 }
 FACT_TABLE = "fact_payments"
+# The path of what has no rows anywhere.
+NO_PATH = ""
 
 
 class Warehouse:
@@ -79,6 +88,8 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._versions: dict[str, tuple[int, str]] | None = None
+        self._dates: dict[dt.date, tuple[int, str]] = {}
+        self._open_commit: list[tuple] | None = None
 
     # -- manifest ---------------------------------------------------------
     @property
@@ -98,10 +109,25 @@ class Warehouse:
         by this object's own writes (one writer per warehouse).
         """
         if self._versions is None:
-            rows = self.manifest().groupBy("table_name").agg(F.max(F.struct("version", "path")).alias("v")).collect()
-            self._versions = {r["table_name"]: (r["v"]["version"], r["v"]["path"]) for r in rows}
+            newest = F.max(F.struct("version", "path")).alias("v")
+            rows = self.manifest().groupBy("table_name", "payment_date").agg(newest).collect()
+            self._versions = {r["table_name"]: tuple(r["v"]) for r in rows if r["payment_date"] is None}
+            self._dates = {r["payment_date"]: tuple(r["v"]) for r in rows if r["payment_date"] is not None}
         return dict(self._versions)
 
+    @contextmanager
+    def one_commit(self) -> Iterator[None]:
+        """What is written inside becomes current in one step at the end, or not at all after an error."""
+        self.current_versions()
+        self._open_commit = []
+        try:
+            yield
+            entries, self._open_commit = self._open_commit, None
+            self._append(entries)
+        except BaseException:
+            self._versions = self._open_commit = None
+            raise
+
     def exists(self, name: str) -> bool:
         return name in self.current_versions()
 
@@ -129,12 +155,25 @@ class Warehouse:
         self._register(name, version, path, written_at)
         return path
 
-    def _register(self, name: str, version: int, path: str, written_at: dt.datetime | None) -> None:
+    def _register(
+        self, name: str, version: int, path: str, written_at: dt.datetime | None, dates: Iterable[dt.date | None] = (None,)
+    ) -> None:
         written_at = written_at or dt.datetime.now().replace(microsecond=0)
-        row = self.spark.createDataFrame([(name, version, path, written_at)], MANIFEST_SCHEMA)
-        row.coalesce(1).write.mode("append").parquet(self.manifest_path)
+        entries = [(name, version, path, written_at, date) for date in dates]
         self.current_versions()
-        self._versions[name] = (version, path)
+        if self._open_commit is None:
+            self._append(entries)
+        else:
+            self._open_commit += entries
+        for date in dates:
+            if date is None:
+                self._versions[name] = (version, path)
+            else:
+                self._dates[date] = (version, path)
+
+    def _append(self, entries: list[tuple]) -> None:
+        if entries:
+            self.spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest_path)
 
     def adopt(self, name: str, path: str) -> bool:
         """Register an existing Parquet table at ``path`` as the first version of
@@ -150,9 +189,9 @@ class Warehouse:
         if self.exists(name):
             return False
         if name == FACT_TABLE:
-            df = initial if initial is not None else self.spark.createDataFrame([], FACT_SCHEMA)
-            self.replace_fact_partitions(df, full=True)
-            self._register(FACT_TABLE, 1, self.fact_path, None)
+            self._register(FACT_TABLE, 0, NO_PATH, None)
+            if initial is not None:
+                self.replace_fact_dates(initial)
             return True
         df = initial if initial is not None else self.spark.createDataFrame([], VERSIONED[name])
         self.write_version(name, df)
@@ -170,20 +209,36 @@ class Warehouse:
         return f"{self.root}/{FACT_TABLE}"
 
     def read_facts(self) -> DataFrame:
-        return self.spark.read.schema(FACT_SCHEMA).parquet(self.fact_path).select(*FACT_SCHEMA.fieldNames())
-
-    def replace_fact_partitions(self, df: DataFrame, full: bool = False) -> None:
-        """Replace the ``payment_date`` partitions present in ``df``.
-
-        Rows are clustered by date (one write task per date range) and sorted by
-        method and status within a date, the columns later filters and joins use.
+        """Every payment date from the folder that holds its current rows."""
+        _, first = self.current_versions().get(FACT_TABLE, (0, NO_PATH))
+        columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in FACT_SCHEMA.fields]
+        parts = []
+        if first != NO_PATH:
+            parts.append(self.spark.read.parquet(first).select(columns))
+            if self._dates:
+                parts[0] = parts[0].where(~F.col("payment_date").isin(list(self._dates)))
+        paths = [f"{path}/payment_date={date}" for date, (_, path) in sorted(self._dates.items()) if path != NO_PATH]
+        if paths:
+            loaded = self.spark.read.schema(FACT_SCHEMA).option("basePath", self.fact_path).parquet(*paths)
+            parts.append(loaded.select(*FACT_SCHEMA.fieldNames()))
+        return reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame([], FACT_SCHEMA)
+
+    def replace_fact_dates(
+        self, df: DataFrame, dates: Iterable[dt.date] | None = None, written_at: dt.datetime | None = None
+    ) -> None:
+        """Replace the facts of ``dates`` by the rows of ``df``, which has no others; by default of the dates it has.
+
+        A date without rows in ``df`` is empty afterwards. Nothing else is read or written; the driver
+        only sees the calendar days.
         """
-        laid_out = layout_facts(df.select([F.col(f.name).cast(f.dataType) for f in FACT_SCHEMA.fields]))
-        writer = laid_out.write.partitionBy("payment_date")
-        if full:
-            writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.fact_path)
-        else:
-            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.fact_path)
+        version = 1 + max((v for v, _ in self._dates.values()), default=0) if self.exists(FACT_TABLE) else 1
+        path = f"{self.fact_path}/load={version:06d}-{uuid.uuid4().hex[:8]}"
+        rows = df.select([F.col(f.name).cast(f.dataType) for f in FACT_SCHEMA.fields])
+        layout_facts(rows).write.partitionBy("payment_date").parquet(path)
+        written = self.spark.read.schema(FACT_SCHEMA).parquet(path).select("payment_date").distinct().collect()
+        filled = {r["payment_date"] for r in written}
+        self._register(FACT_TABLE, version, path, written_at, sorted(filled))
+        self._register(FACT_TABLE, version, NO_PATH, written_at, sorted(set(dates or ()) - filled))
 
 
 def layout_facts(df: DataFrame) -> DataFrame:
