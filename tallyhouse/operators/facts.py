@@ -104,11 +104,15 @@ def unmatched_spans(resolved_pairs: DataFrame) -> DataFrame:
     )
 
 
-def placeholder_rows(dim: DataFrame, spans: DataFrame) -> DataFrame:
+def placeholder_rows(dim: DataFrame, spans: DataFrame, run_days: DataFrame | None = None) -> DataFrame:
     """One placeholder per merchant with unmatched payments: an existing one (the
     largest key) widened to cover them, else a new one keyed after the largest key
     in binary merchant_id order. Columns: merchant_pk, merchant_id, from_date,
-    to_date, is_new."""
+    to_date, is_new. With ``run_days(merchant_id, run_day)`` new keys follow that day
+    first, and it is returned too."""
+    extra = [] if run_days is None else ["run_day"]
+    if run_days is not None:
+        spans = spans.join(run_days, "merchant_id")
     existing = (
         dim.where(is_placeholder())
         .groupBy("merchant_id")
@@ -121,15 +125,17 @@ def placeholder_rows(dim: DataFrame, spans: DataFrame) -> DataFrame:
         F.least("p.from_date", "min_payment_date").alias("from_date"),
         F.greatest("p.to_date", "max_payment_date").alias("to_date"),
         F.lit(False).alias("is_new"),
+        *extra,
     )
     fresh = joined.where(F.col("p").isNull()).select(
         "merchant_id",
         F.col("min_payment_date").alias("from_date"),
         F.col("max_payment_date").alias("to_date"),
         F.lit(True).alias("is_new"),
+        *extra,
     )
-    fresh = number_rows(fresh, ["merchant_id"], max_key(dim, "merchant_pk"), "merchant_pk")
-    return widened.unionByName(fresh.select("merchant_pk", "merchant_id", "from_date", "to_date", "is_new"))
+    fresh = number_rows(fresh, [*extra, "merchant_id"], max_key(dim, "merchant_pk"), "merchant_pk")
+    return widened.unionByName(fresh.select("merchant_pk", "merchant_id", "from_date", "to_date", "is_new", *extra))
 
 
 def apply_placeholders(dim: DataFrame, placeholders: DataFrame, run_ts: dt.datetime) -> DataFrame:

@@ -13,12 +13,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import facts as fx
 from tallyhouse.operators import incremental as inc
 from tallyhouse.operators import scd2, validation
+from tallyhouse.operators.keys import max_key, number_rows
 from tallyhouse.plans import pipeline
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.schema import MERCHANT_DIM_COLUMNS, PAYMENT_COLUMNS
-from tallyhouse.session import fresh_dir
+from tallyhouse.schema import INITIAL_WATERMARK, MERCHANT_DIM_COLUMNS
+from tallyhouse.session import cut_lineage, fresh_dir
 from tallyhouse.sources import tables as t
 
 DEFAULT_RUN_TS = dt.datetime(2024, 4, 5)
@@ -61,37 +63,69 @@ def load_day_by_day(wh: Warehouse, payments: DataFrame, run_ts: dt.datetime) ->
 
     Day d's run sees new rows exactly when some valid row arrived on d, and its
     high mark is then d, so the list of arrival days drives the loop; days without
-    arrivals would change nothing and are skipped. Staged rows are stored once by
-    payment date, and each day reads only the dates that it touches. Lookups are
-    loaded until no staged name is missing from them. The watermark is persisted by
-    every day's run and carried to the next one.
+    arrivals would change nothing and are skipped. The keys of a payment don't depend
+    on the day of the run, so they are resolved once, and stored by payment date with
+    the day on which each new member is first needed. A day's run then adds its new
+    members, replaces the dates it touches and moves the watermark.
     """
     w = inc.read_watermark(wh.read("load_control"))
-    staged = wh.stage_by_date(validation.valid_payments(payments).select(*PAYMENT_COLUMNS).distinct())
-    # At most one row per arrival day, holding calendar days.
-    arrivals = (
-        staged.where(inc.is_new(w))
-        .groupBy("ingestion_date")
-        .agg(F.collect_set("payment_date").alias("dates"))
-        .orderBy("ingestion_date")
-        .collect()
+    valid = validation.distinct_valid_payments(payments)
+    arrivals = valid.where(inc.is_new(w)).select(F.col("ingestion_date").alias("run_day"), "payment_date").distinct()
+    runs = cut_lineage(arrivals)  # at most one row per pair of calendar days
+    dates: dict[dt.date, list[dt.date]] = {}
+    for r in runs.orderBy("run_day").collect():
+        dates.setdefault(r["run_day"], []).append(r["payment_date"])
+    restaged = inc.restage(valid, runs.select("payment_date").distinct())
+
+    members = {
+        "dim_payment_method": _members_by_day(
+            wh.read("dim_payment_method"), restaged, runs, "payment_method", "payment_method_pk", "payment_method_name"
+        ),
+        "dim_payment_status": _members_by_day(
+            wh.read("dim_payment_status"), restaged, runs, "status", "payment_status_pk", "payment_status_name"
+        ),
+    }
+    stamp = F.lit(run_ts).cast("timestamp_ntz")
+    members = {name: rows.withColumn("sys_loading_date", stamp) for name, rows in members.items()}
+    dim = wh.read("dim_merchant")
+    pairs = cut_lineage(fx.resolve_pairs(fx.date_pairs(restaged), dim))
+    spans = fx.unmatched_spans(pairs)
+    placeholders = cut_lineage(fx.placeholder_rows(dim, spans, _first_run(restaged, runs, "merchant_id")))
+    if not placeholders.where(~F.col("is_new")).isEmpty():
+        wh.write_version("dim_merchant", fx.apply_placeholders(dim, placeholders.where(~F.col("is_new")), run_ts), run_ts)
+    new = placeholders.where("is_new")
+    members["dim_merchant"] = fx.apply_placeholders(dim.limit(0), new, run_ts).join(new.select("merchant_pk", "run_day"), "merchant_pk")
+
+    whole_dim = dim.unionByName(members["dim_merchant"].drop("run_day"))
+    resolved = fx.resolve_pairs(pairs.drop("merchant_fk"), fx.apply_placeholders(whole_dim, placeholders.where(~F.col("is_new")), run_ts))
+    lookups = [
+        wh.read(name).unionByName(members[name].drop("run_day")) for name in ("dim_payment_method", "dim_payment_status")
+    ]
+    keyed = wh.stage_by_date(fx.attach_keys(restaged, resolved, *lookups))
+    due = {name: {r["run_day"] for r in rows.select("run_day").distinct().collect()} for name, rows in members.items()}
+    for day, touched in dates.items():
+        for name, rows in members.items():
+            if day in due[name]:
+                wh.add_rows(name, rows.where(F.col("run_day") == F.lit(day)).drop("run_day"), run_ts)
+        arrived = F.col("ingestion_date").isNull() | (F.col("ingestion_date") <= F.lit(day))
+        loaded = fx.fact_rows(keyed.where(F.col("payment_date").isin(touched) & arrived), run_ts)
+        with wh.one_commit():
+            wh.replace_fact_dates(loaded, written_at=run_ts, filled=touched)
+            wh.write_version("load_control", inc.advance_watermark(wh.read("load_control"), day), run_ts)
+
+
+def _first_run(restaged: DataFrame, runs: DataFrame, key: str) -> DataFrame:
+    """``(key, run_day)``: the first day whose run restages a row with that ``key``."""
+    seen = restaged.groupBy(key, "payment_date").agg(
+        F.min(F.coalesce("ingestion_date", F.lit(INITIAL_WATERMARK.date()))).alias("arrived")
     )
-    unknown = sum(
-        staged.select(F.col(name).alias(key)).dropna().distinct().join(wh.read(table), key, "left_anti").count()
-        for name, table, key in (
-            ("payment_method", "dim_payment_method", "payment_method_name"),
-            ("status", "dim_payment_status", "payment_status_name"),
-        )
-    )
-    for d, dates in arrivals:
-        arrived = F.col("ingestion_date").isNull() | (F.col("ingestion_date") <= F.lit(d))
-        restaged = staged.where(F.col("payment_date").isin(dates) & arrived)
-        report = pipeline.RunReport()
-        if unknown:
-            pipeline.load_lookups(wh, restaged, run_ts, report)
-            unknown -= report.metrics["methods_added"] + report.metrics["statuses_added"]
-        pipeline.load_facts(wh, staged, run_ts, report, restaged=restaged, count_deleted=False, known=(w, d))
-        w = d
+    return seen.join(F.broadcast(runs), "payment_date").where("run_day >= arrived").groupBy(key).agg(F.min("run_day").alias("run_day"))
+
+
+def _members_by_day(lookup: DataFrame, restaged: DataFrame, runs: DataFrame, column: str, key: str, name: str) -> DataFrame:
+    """New members of a lookup with their keys and the day whose run adds them; a later day's keys are larger."""
+    new = _first_run(restaged, runs, column).withColumnRenamed(column, name).join(lookup, name, "left_anti")
+    return number_rows(new, ["run_day", name], max_key(lookup, key), key)
 
 
 def incremental_load_by_day(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:

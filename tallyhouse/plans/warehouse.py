@@ -155,6 +155,17 @@ class Warehouse:
         self._register(name, version, path, written_at)
         return path
 
+    def add_rows(self, name: str, df: DataFrame, written_at: dt.datetime | None = None) -> None:
+        """Add the rows of ``df`` to table ``name`` without writing its other rows again.
+
+        They go beside the current version's files; a table that was taken over from elsewhere is copied first.
+        """
+        _, path = self.current_versions()[name]
+        if path.startswith(f"{self.root}/"):
+            df.select([F.col(f.name).cast(f.dataType) for f in VERSIONED[name].fields]).write.mode("append").parquet(path)
+        else:
+            self.write_version(name, self.read(name).unionByName(df), written_at)
+
     def _register(
         self, name: str, version: int, path: str, written_at: dt.datetime | None, dates: Iterable[dt.date | None] = (None,)
     ) -> None:
@@ -198,7 +209,7 @@ class Warehouse:
         return True
 
     def stage_by_date(self, payments: DataFrame) -> DataFrame:
-        """``payments`` stored in a new folder by payment date and read back, for runs that read a few dates each."""
+        """``payments``, or rows made of them, stored in a new folder by payment date and read back, for runs that read a few dates each."""
         path = f"{self.root}/staged-{uuid.uuid4().hex[:12]}"
         payments.hint("rebalance", "payment_date").write.partitionBy("payment_date").parquet(path)
         return self.spark.read.schema(payments.schema).parquet(path).select(*payments.columns)
@@ -224,19 +235,26 @@ class Warehouse:
         return reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame([], FACT_SCHEMA)
 
     def replace_fact_dates(
-        self, df: DataFrame, dates: Iterable[dt.date] | None = None, written_at: dt.datetime | None = None
+        self,
+        df: DataFrame,
+        dates: Iterable[dt.date] | None = None,
+        written_at: dt.datetime | None = None,
+        filled: Iterable[dt.date] | None = None,
     ) -> None:
         """Replace the facts of ``dates`` by the rows of ``df``, which has no others; by default of the dates it has.
 
         A date without rows in ``df`` is empty afterwards. Nothing else is read or written; the driver
-        only sees the calendar days.
+        only sees the calendar days. A caller that knows on which dates ``df`` has rows passes them as
+        ``filled``, and the new files are not looked through for them.
         """
         version = 1 + max((v for v, _ in self._dates.values()), default=0) if self.exists(FACT_TABLE) else 1
         path = f"{self.fact_path}/load={version:06d}-{uuid.uuid4().hex[:8]}"
         rows = df.select([F.col(f.name).cast(f.dataType) for f in FACT_SCHEMA.fields])
         layout_facts(rows).write.partitionBy("payment_date").parquet(path)
-        written = self.spark.read.schema(FACT_SCHEMA).parquet(path).select("payment_date").distinct().collect()
-        filled = {r["payment_date"] for r in written}
+        if filled is None:
+            written = self.spark.read.schema(FACT_SCHEMA).parquet(path).select("payment_date").distinct().collect()
+            filled = [r["payment_date"] for r in written]
+        filled = set(filled)
         self._register(FACT_TABLE, version, path, written_at, sorted(filled))
         self._register(FACT_TABLE, version, NO_PATH, written_at, sorted(set(dates or ()) - filled))
 
