@@ -19,11 +19,14 @@ from tallyhouse.operators import lookups, scd2
 from tallyhouse.plans import pipeline
 from tallyhouse.plans.sql_rules import ATTRS, VALID_RESTAGED
 from tallyhouse.plans.warehouse import Warehouse, layout_facts
-from tallyhouse.schema import FACT_SCHEMA
+from tallyhouse.schema import FACT_SCHEMA, MERCHANT_COLUMNS, PAYMENT_COLUMNS
 from tallyhouse.session import fresh_dir
+from tallyhouse.sources import feed_csv
 from tallyhouse.sources import tables as t
+from tallyhouse.sources.csv_records import csv_records
 
 DEFAULT_RUN_TS = dt.datetime(2024, 4, 5)
+EXPORT_RUN_TS = dt.datetime(2024, 5, 5)
 TARGETS = ("method", "status", "merchant", "fact", "control")
 
 
@@ -133,6 +136,24 @@ def run_full_etl(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_R
     return pipeline.business_facts(wh)
 
 
+def load_csv_files_to_facts(spark: SparkSession, root: str, run_ts: dt.datetime = EXPORT_RUN_TS) -> DataFrame:
+    """One warehouse run from two large CSV exports; the fact table in business form.
+
+    Records that can't be staged are kept in the ``feed_rejects`` table with file, line and reasons.
+    """
+    wh = _seeded(spark, root)
+    load_csv_records(wh, csv_records(t.export_lines(spark, root)), run_ts)
+    return pipeline.business_facts(wh)
+
+
+def load_csv_records(wh: Warehouse, records: DataFrame, run_ts: dt.datetime) -> pipeline.RunReport:
+    """Stage the records of payment and merchant files, set the bad ones aside and run the load on the rest."""
+    payments, refused_payments = feed_csv.stage_payments(records)
+    merchants, refused_merchants = feed_csv.stage_merchants(records)
+    wh.write_version("feed_rejects", refused_payments.unionByName(refused_merchants), run_ts)
+    return pipeline.run_etl(wh, payments.select(*PAYMENT_COLUMNS), merchants.select(*MERCHANT_COLUMNS), run_ts)
+
+
 def load_metrics(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """The row counts of one warehouse run, one row per metric."""
     wh = _seeded(spark, root)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import parse_feed_date
 from tallyhouse.session import cut_lineage
+from tallyhouse.sources.csv_records import csv_records, numbered_lines
 from tallyhouse.schema import (
     MERCHANT_COLUMNS,
     MERCHANT_MAX_LENGTH,
@@ -48,16 +49,11 @@ MERCHANT_KINDS = {c: ("date" if c == "ingestion_date" else "text") for c in MERC
 
 
 def read_feed_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Read CSV files as (file_name, line_no, line) rows, lines numbered from 1.
+    """The records of CSV files as (file_name, line_no, line), each under the number of its first line.
 
-    Each file is read whole by one task so that its lines can be numbered; a
-    large drop should arrive as many files, which are read in parallel.
+    A large file is read by many tasks, also where quoted fields hold line breaks.
     """
-    files = spark.read.text(paths, wholetext=True).select(
-        F.regexp_extract(F.input_file_name(), r"([^/]*)$", 1).alias("file_name"), F.col("value")
-    )
-    lines = files.select("file_name", F.posexplode(F.split(F.col("value"), r"\r?\n", -1)).alias("pos", "line"))
-    return lines.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    return csv_records(numbered_lines(spark, paths))
 
 
 def _field(fields: Column, i: int) -> Column:
@@ -142,12 +138,12 @@ def data_lines(lines: DataFrame, prefix: str) -> DataFrame:
 
 def parse_payment_lines(lines: DataFrame) -> DataFrame:
     """Parsed payment lines (all of them) with ``reasons``, empty when the line is good."""
-    return _parse(data_lines(lines, "payments_"), PAYMENT_KINDS, PAYMENT_REQUIRED, PAYMENT_MAX_LENGTH)
+    return _parse(data_lines(lines, "payments"), PAYMENT_KINDS, PAYMENT_REQUIRED, PAYMENT_MAX_LENGTH)
 
 
 def parse_merchant_lines(lines: DataFrame) -> DataFrame:
     """Parsed merchant lines (all of them) with ``reasons``, empty when the line is good."""
-    return _parse(data_lines(lines, "merchants_"), MERCHANT_KINDS, MERCHANT_REQUIRED, MERCHANT_MAX_LENGTH)
+    return _parse(data_lines(lines, "merchants"), MERCHANT_KINDS, MERCHANT_REQUIRED, MERCHANT_MAX_LENGTH)
 
 
 def staged_rows(parsed: DataFrame, columns) -> DataFrame:

@@ -4,7 +4,7 @@ A data folder holds one Parquet file or folder per table: the staged feeds
 (``payment_records``, ``merchant_snapshots``), the warehouse state that earlier
 loads left (``merchant_versions``, ``posted_payments``, ``method_keys``,
 ``status_keys``, ``load_control``), raw CSV lines of new file drops
-(``feed_lines``) and the KPI request log (``kpi_requests``).
+(``feed_lines``) and of large exports (``export_lines``), and the KPI request log (``kpi_requests``).
 """
 
 from __future__ import annotations
@@ -80,5 +80,9 @@ def feed_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "feed_lines")
 
 
+def export_lines(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "export_lines")
+
+
 def kpi_requests(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "kpi_requests")
