@@ -91,14 +91,21 @@ def version_totals(facts: DataFrame, statuses: DataFrame, keys: list[str] | None
     return flag_rejected(facts, statuses).groupBy(*keys).agg(*_kpi_aggs())
 
 
-def merchant_scorecard(facts: DataFrame, dim: DataFrame, statuses: DataFrame, as_of: dt.date) -> DataFrame:
+def merchant_scorecard(
+    facts: DataFrame, dim: DataFrame, statuses: DataFrame, as_of: dt.date, merchants: DataFrame | None = None
+) -> DataFrame:
     """All four KPIs for every known merchant in one pass, over all its versions.
 
     Merchants without facts in the window get zeros; facts whose key matches no
-    version count for nobody.
+    version count for nobody. With ``merchants(merchant_id)`` only those are answered,
+    and only their facts go further than the scan.
     """
-    totals = version_totals(trailing_window(facts, as_of), statuses)
     versions = dim.select("merchant_id", F.col("merchant_pk").alias("merchant_fk"))
+    window = trailing_window(facts, as_of)
+    if merchants is not None:
+        versions = versions.join(merchants, "merchant_id", "left_semi")
+        window = window.join(versions, "merchant_fk", "left_semi")
+    totals = version_totals(window, statuses)
     return (
         versions.join(totals, "merchant_fk", "left")
         .groupBy("merchant_id")
@@ -111,6 +118,27 @@ def merchant_scorecard(facts: DataFrame, dim: DataFrame, statuses: DataFrame, as
     )
 
 
+def chosen_scorecard(
+    chosen: DataFrame, facts: DataFrame, dim: DataFrame, statuses: DataFrame, as_of: dt.date
+) -> DataFrame:
+    """One row per distinct id in ``chosen(merchant_id)``: whether it is known and, if so, its four KPIs."""
+    ids = chosen.select("merchant_id").distinct()
+    card = merchant_scorecard(facts, dim, statuses, as_of, ids).withColumn("found", F.lit(True))
+    return ids.join(card, "merchant_id", "left").select(
+        "merchant_id", F.coalesce("found", F.lit(False)).alias("found"), *KPI_COLUMNS
+    )
+
+
+def scorecard_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Merchants whose KPIs differ between two scorecards, or that only the second one knows, with both figures."""
+    old = before.select("merchant_id", F.lit(True).alias("known"), *[F.col(k).alias(f"old_{k}") for k in KPI_COLUMNS])
+    new = after.select("merchant_id", *[F.col(k).alias(f"new_{k}") for k in KPI_COLUMNS])
+    is_new = F.col("known").isNull()
+    same = F.struct(*[F.col(f"old_{k}").alias(k) for k in KPI_COLUMNS]) == F.struct(*[F.col(f"new_{k}").alias(k) for k in KPI_COLUMNS])
+    figures = [f"{time}_{k}" for k in KPI_COLUMNS for time in ("old", "new")]
+    return new.join(old, "merchant_id", "left").where(is_new | ~same).select("merchant_id", is_new.alias("is_new"), *figures)
+
+
 def version_scorecard(facts: DataFrame, dim: DataFrame, statuses: DataFrame, as_of: dt.date) -> DataFrame:
     """The four KPIs per merchant version (what a lookup by version returns)."""
     totals = version_totals(trailing_window(facts, as_of), statuses)
@@ -176,7 +204,14 @@ def scorecard_series(
     return (
         suffix.where(lo <= hi)
         .select("*", F.explode(F.sequence(lo, hi)).alias("as_of"))
-        .select("as_of", "merchant_id", *KPI_COLUMNS)
+        .select(
+            "as_of",
+            "merchant_id",
+            "payments_count",
+            "rejected_payments_count",
+            F.col("payments_amount").cast(MONEY_SUM).alias("payments_amount"),
+            F.col("rejected_payments_amount").cast(MONEY_SUM).alias("rejected_payments_amount"),
+        )
     )
 
 

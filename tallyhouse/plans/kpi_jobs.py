@@ -9,6 +9,7 @@ names, and serve as test oracles.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,17 @@ def merchant_scorecard(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_
     return kpi.merchant_scorecard(facts, dim, statuses, as_of)
 
 
+def chosen_merchants_kpis(
+    spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, merchant_ids: Iterable[str] | None = None
+) -> DataFrame:
+    """All four KPIs for the chosen merchants, by default those in the request log, and which of them are unknown."""
+    if merchant_ids is None:
+        chosen = t.kpi_requests(spark, root)
+    else:
+        chosen = spark.createDataFrame([(m,) for m in merchant_ids], "merchant_id string")
+    return kpi.chosen_scorecard(chosen, *_star(spark, root), as_of)
+
+
 def payments_count_7d(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Payments per merchant in the trailing window, any status."""
     return merchant_scorecard(spark, root, as_of).select("merchant_id", "payments_count")
@@ -145,6 +157,11 @@ FROM merchant_versions v LEFT JOIN f ON f.merchant_fk = v.merchant_pk
 GROUP BY v.merchant_id
 """
 
+CHOSEN_MERCHANTS_KPIS_SQL = f"""
+SELECT r.merchant_id, c.merchant_id IS NOT NULL AS found, c.* EXCLUDE (merchant_id)
+FROM (SELECT DISTINCT merchant_id FROM kpi_requests) r LEFT JOIN ({MERCHANT_SCORECARD_SQL}) c ON r.merchant_id = c.merchant_id
+"""
+
 PAYMENTS_COUNT_7D_SQL = f"SELECT merchant_id, payments_count FROM ({MERCHANT_SCORECARD_SQL})"
 REJECTED_COUNT_7D_SQL = f"SELECT merchant_id, rejected_payments_count FROM ({MERCHANT_SCORECARD_SQL})"
 PAYMENTS_AMOUNT_7D_SQL = f"SELECT merchant_id, payments_amount FROM ({MERCHANT_SCORECARD_SQL})"

@@ -176,6 +176,29 @@ def load_dimensions(
     merge_merchants(wh, snapshots, run_ts, report)
 
 
+def resolve_with_placeholders(wh: Warehouse, rows: DataFrame, run_ts: dt.datetime, report: RunReport) -> DataFrame:
+    """``(merchant_id, payment_date, pair_rows, merchant_fk)`` for all ``rows``, after writing the placeholders they need."""
+    # One row per (merchant, date): small, and written out, since cached sets keep a partition per shuffle partition.
+    dim = wh.read("dim_merchant")
+    resolved = cut_lineage(fx.resolve_pairs(fx.date_pairs(rows), dim))
+    sizes = resolved.agg(
+        F.sum("pair_rows").alias("rows"),
+        F.count_distinct("payment_date").alias("dates"),
+        F.count_if(F.col("merchant_fk") == fx.NO_MERCHANT).alias("unmatched"),
+    ).first()
+    report.metrics["restaged_rows"] = int(sizes["rows"] or 0)
+    report.metrics["touched_dates"] = int(sizes["dates"] or 0)
+    if not sizes["unmatched"]:
+        return resolved
+    placeholders = cut_lineage(fx.placeholder_rows(dim, fx.unmatched_spans(resolved)))
+    kinds = {r["is_new"]: r["n"] for r in placeholders.groupBy("is_new").agg(F.count(F.lit(1)).alias("n")).collect()}
+    report.metrics["placeholders_added"] = kinds.get(True, 0)
+    report.metrics["placeholders_widened"] = kinds.get(False, 0)
+    wh.write_version("dim_merchant", fx.apply_placeholders(dim, placeholders, run_ts), run_ts)
+    # Each placeholder spans all unmatched dates of its merchant, so every pair now resolves to a version.
+    return cut_lineage(fx.resolve_pairs(resolved.drop("merchant_fk"), wh.read("dim_merchant")))
+
+
 def load_facts(
     wh: Warehouse,
     payments: DataFrame,
@@ -202,26 +225,7 @@ def load_facts(
     own_restaged = restaged is None
     if own_restaged:
         restaged = inc.valid_restaged(valid, w).persist(StorageLevel.MEMORY_AND_DISK)
-    # One row per (merchant, date): small, and written out, since cached sets keep a partition per shuffle partition.
-    dim = wh.read("dim_merchant")
-    resolved = cut_lineage(fx.resolve_pairs(fx.date_pairs(restaged), dim))
-    sizes = resolved.agg(
-        F.sum("pair_rows").alias("rows"),
-        F.count_distinct("payment_date").alias("dates"),
-        F.count_if(F.col("merchant_fk") == fx.NO_MERCHANT).alias("unmatched"),
-    ).first()
-    report.metrics["restaged_rows"] = int(sizes["rows"] or 0)
-    report.metrics["touched_dates"] = int(sizes["dates"] or 0)
-
-    if sizes["unmatched"]:
-        placeholders = cut_lineage(fx.placeholder_rows(dim, fx.unmatched_spans(resolved)))
-        kinds = {r["is_new"]: r["n"] for r in placeholders.groupBy("is_new").agg(F.count(F.lit(1)).alias("n")).collect()}
-        report.metrics["placeholders_added"] = kinds.get(True, 0)
-        report.metrics["placeholders_widened"] = kinds.get(False, 0)
-        wh.write_version("dim_merchant", fx.apply_placeholders(dim, placeholders, run_ts), run_ts)
-        # Each placeholder spans all unmatched dates of its merchant, so every pair
-        # now resolves to a version.
-        resolved = cut_lineage(fx.resolve_pairs(resolved.drop("merchant_fk"), wh.read("dim_merchant")))
+    resolved = resolve_with_placeholders(wh, restaged, run_ts, report)
     keyed = fx.attach_keys(
         restaged,
         resolved,

@@ -325,16 +325,22 @@ SELECT merchant_id, merchant_id IN (SELECT merchant_id FROM merchant_versions) A
 FROM kpi_requests GROUP BY merchant_id
 """
 
-CURRENT_PAYMENTS_SQL = f"""
+
+def current_payments_sql(condition: str = "true") -> str:
+    """The latest version of each payment among the staged rows that meet ``condition``."""
+    return f"""
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, count(*) OVER (PARTITION BY payment_id) AS versions,
          row_number() OVER (PARTITION BY payment_id ORDER BY ingestion_date DESC NULLS LAST,
            payment_date DESC NULLS LAST, payment_amount DESC NULLS LAST, merchant_id DESC NULLS LAST,
            payment_method DESC NULLS LAST, status DESC NULLS LAST, customer_id DESC NULLS LAST) AS rn
-  FROM (SELECT DISTINCT * FROM payment_records WHERE {VALID_PAYMENT}))
+  FROM (SELECT DISTINCT * FROM payment_records WHERE {VALID_PAYMENT} AND {condition}))
 WHERE rn = 1
 """
 
+
+CURRENT_PAYMENTS_SQL = current_payments_sql()
+
 STAGED_MERCHANT_SCORECARD_SQL = f"""
 SELECT merchant_id, count(*) AS payments_count,
        count(*) FILTER (WHERE status = 'Rejected') AS rejected_payments_count,

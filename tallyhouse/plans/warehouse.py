@@ -75,6 +75,7 @@ VERSIONED = {
     "feed_payments": FEED_PAYMENT_SCHEMA,
     "feed_merchants": FEED_MERCHANT_SCHEMA,
     "feed_rejects": FEED_REJECT_SCHEMA,
+    "broken_facts": FACT_SCHEMA,
 }
 FACT_TABLE = "fact_payments"
 # The path of what has no rows anywhere.
@@ -259,6 +260,24 @@ class Warehouse:
         self._register(FACT_TABLE, version, NO_PATH, written_at, sorted(set(dates or ()) - filled))
 
 
+    def replace_changed_dates(self, wanted: DataFrame, compare: Iterable[str] = FACT_SCHEMA.fieldNames()) -> list[dt.date]:
+        """Make ``wanted`` the fact table, writing only payment dates whose rows differ in the columns to ``compare``.
+
+        Each date's rows are compared by their number and two hash sums. Returns the dates written.
+        """
+
+        def digests(facts: DataFrame, name: str) -> DataFrame:
+            row = list(compare)
+            sums = [F.sum(f(*row).cast("decimal(38,0)")) for f in (F.xxhash64, F.hash)]
+            return facts.groupBy("payment_date").agg(F.struct(F.count(F.lit(1)), *sums).alias(name))
+
+        both = digests(self.read_facts(), "stored").join(digests(wanted, "wanted"), "payment_date", "full")
+        dates = [r["payment_date"] for r in both.where(~F.col("stored").eqNullSafe(F.col("wanted"))).collect()]
+        if dates:
+            self.replace_fact_dates(wanted.where(F.col("payment_date").isin(dates)), dates)
+        return dates
+
+
 def layout_facts(df: DataFrame) -> DataFrame:
     """Cluster facts by date and sort within a date by method and status keys.
 
