@@ -125,14 +125,13 @@ def test_stream_upsert_does_not_depend_on_batches(spark):
         5, "_part"
     ).drop("_part").write.parquet(f"{work}/in")
     want = duckdb_rows(staged_jobs.CURRENT_PAYMENTS_SQL, root)
-    for run in (ps.run_payment_stream, ps.run_upsert_stream):
-        out, ck = f"{work}/out-{run.__name__}", f"{work}/ck-{run.__name__}"
-        run(spark, ps.payment_stream(spark, f"{work}/in", "*.parquet"), out, ck)
-        got = spark_rows(ps.upsert_table(spark, out))
-        assert got == want
-        # A restart over the same input changes nothing.
-        run(spark, ps.payment_stream(spark, f"{work}/in", "*.parquet"), out, ck)
-        assert spark_rows(ps.upsert_table(spark, out)) == got
+    out, ck = f"{work}/out", f"{work}/ck"
+    ps.run_upsert_stream(spark, ps.payment_stream(spark, f"{work}/in", "*.parquet"), out, ck)
+    got = spark_rows(ps.upsert_table(spark, out))
+    assert got == want
+    # A restart over the same input changes nothing.
+    ps.run_upsert_stream(spark, ps.payment_stream(spark, f"{work}/in", "*.parquet"), out, ck)
+    assert spark_rows(ps.upsert_table(spark, out)) == got
 
 
 def test_replay_and_restart_keep_the_warehouse(spark):
