@@ -16,7 +16,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.reports import current_payments
 from tallyhouse.operators.validation import distinct_valid_payments
 from tallyhouse.schema import REJECTED
 
@@ -25,6 +24,8 @@ SMOOTHING = 20.0
 ENCODED_KEYS = ("merchant_id", "payment_method", "customer_id")
 FEATURES = tuple(f"{k}_rate" for k in ENCODED_KEYS) + ("log_amount",)
 
+DESCRIPTION = ("ingestion_date", "payment_date", "payment_amount", "merchant_id", "payment_method", "customer_id")
+
 
 def _encode(rows: DataFrame, history: DataFrame, prior: float) -> DataFrame:
     """Add, per encoded key, the smoothed rejection rate observed in ``history``."""
@@ -55,7 +56,9 @@ def rejection_scores(payments: DataFrame, split_date: dt.date) -> DataFrame:
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50).fit(
         assembler.transform(_encode(fit_rows, rate_rows, prior))
     )
-    test = current_payments(payments.where(F.col("payment_date") > F.lit(split_date))).drop("versions")
+    # The row that describes a later payment is chosen without its status.
+    later = rows.where(F.col("payment_date") > F.lit(split_date)).groupBy("payment_id")
+    test = later.agg(F.max(F.struct(*DESCRIPTION)).alias("row")).select("payment_id", "row.*")
     scored = model.transform(assembler.transform(_encode(test, train, prior)))
     return scored.select("payment_id", vector_to_array("probability")[1].alias("p_rejected"))
 

@@ -106,7 +106,7 @@ def load_fact_increment(spark: SparkSession, root: str, run_ts: dt.datetime = DE
 def load_dimensions(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """All three dimensions after one dimension load, in one long form."""
     wh = _seeded(spark, root)
-    pipeline.load_dimensions(wh, t.payments(spark, root), t.snapshots(spark, root), run_ts, pipeline.RunReport())
+    pipeline.load_dimensions(wh, _restaged(spark, root), t.snapshots(spark, root), run_ts, pipeline.RunReport())
     before = {
         "method": t.methods(spark, root).select("payment_method_pk"),
         "status": t.statuses(spark, root).select("payment_status_pk"),

@@ -149,7 +149,7 @@ def merge_merchants(wh: Warehouse, snapshots: DataFrame, run_ts: dt.datetime, re
     merged.unpersist()
 
 
-def restage_for_run(wh: Warehouse, payments: DataFrame, watermark: dt.date | None = None) -> DataFrame:
+def restage_for_run(wh: Warehouse, payments: DataFrame) -> DataFrame:
     """Valid staged rows on the dates that rows newer than the stored watermark
     touch, one per distinct row, kept for the whole run.
 
@@ -157,21 +157,14 @@ def restage_for_run(wh: Warehouse, payments: DataFrame, watermark: dt.date | Non
     persisted rather than checkpointed: a lost block is recomputed from the
     staged table, which the run never rewrites.
     """
-    w = watermark if watermark is not None else inc.read_watermark(wh.read("load_control"))
+    w = inc.read_watermark(wh.read("load_control"))
     return inc.valid_restaged(validation.valid_payments(payments), w).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def load_dimensions(
-    wh: Warehouse,
-    payments: DataFrame,
-    snapshots: DataFrame,
-    run_ts: dt.datetime,
-    report: RunReport,
-    restaged: DataFrame | None = None,
+    wh: Warehouse, restaged: DataFrame, snapshots: DataFrame, run_ts: dt.datetime, report: RunReport
 ) -> None:
     """Lookups from the restaged rows, then the merchant merge."""
-    if restaged is None:
-        restaged = restage_for_run(wh, payments)
     load_lookups(wh, restaged, run_ts, report)
     merge_merchants(wh, snapshots, run_ts, report)
 
@@ -269,7 +262,7 @@ def run_etl(
     valid_p, valid_m = stage_feeds(wh, payments, merchants, report)
     restaged = restage_for_run(wh, valid_p)
     try:
-        load_dimensions(wh, valid_p, valid_m, run_ts, report, restaged)
+        load_dimensions(wh, restaged, valid_m, run_ts, report)
         if stop_after == "dimensions":
             raise StopRequested("stopped after the dimensions were written")
         load_facts(wh, valid_p, run_ts, report, stop_after, restaged)
