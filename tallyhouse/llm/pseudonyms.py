@@ -19,7 +19,7 @@ from tallyhouse.llm.tables import packed, unpacked
 ROUNDS = 8
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 PATTERNS = {
-    "mail": r"(?<![\w.%+\-])[\w.%+\-]+@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)+",
+    "mail": r"(?<![\w.%+\-])[\w.%+\-]+@[A-Za-z0-9\-]++(?:\.[A-Za-z0-9\-]++)++",
     "address": rf"(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\w|\.\d)",
     "date": r"(?<![\w\-])\d{4}-\d{2}-\d{2}(?![\w\-])",
     "phone": r"(?<!\w)(?:\+\d{1,3}[ .\-]?)?\(?\d{3}\)?[ .\-]\d{3}[ .\-]\d{4}(?!\w)",
@@ -30,6 +30,9 @@ _OTHERS = "|".join(PATTERNS.values())
 NUMBERS = rf"(?<!\w)(?=\d(?:[ \-]?\d){{12}})\d++(?!\w)(?:[ \-](?!{_OTHERS})\d++(?!\w))*+"
 ANY = f"{_OTHERS}|{NUMBERS}"
 CARD_DIGITS = (13, 19)
+# How cards are written: unbroken, in fours, or as 4-6-5 and 4-6-4 digits. Other neighbouring numbers are no card.
+CARD_LAYOUT = r"^(?:\d{13,19}|\d{4}(?:[ \-]\d{4}){3}(?:[ \-]\d{1,3})?|\d{4}[ \-]\d{6}[ \-]\d{4,5})[ \-]?$"
+CARD_GROUPS = 5
 # The Gregorian calendar repeats after 146,097 days, which are 189 times 773.
 FIRST_DAY, DAY_HALVES = "1800-01-01", (189, 773)
 
@@ -113,7 +116,7 @@ def _is_card(digits: Column) -> Column:
 def card_parts(value: Column) -> Column:
     """``value`` cut into an array of card numbers and what stands between them; other values stay whole.
 
-    A card is a run of whole groups of digits. Of runs that overlap, the longer one counts, then the first.
+    A card is a run of whole groups of digits in one of the usual layouts. Of runs that overlap, the longer one counts, then the first.
     """
 
     def cut(groups: Column) -> Column:
@@ -122,11 +125,14 @@ def card_parts(value: Column) -> Column:
 
         # Per group, the longest card that starts there, as 100 times its digits plus its groups; 0 for none.
         def longest(i: Column) -> Column:
-            sizes = F.sequence(F.lit(1), F.least(F.size(groups) - i + 1, F.lit(CARD_DIGITS[1])))
+            sizes = F.sequence(F.lit(1), F.least(F.size(groups) - i + 1, F.lit(CARD_GROUPS)))
             return F.aggregate(
                 sizes,
                 F.lit(0),
-                lambda best, n: _let(_digits(text(i, n)), lambda d: F.when(_is_card(d), F.length(d) * 100 + n).otherwise(best)),
+                lambda best, n: _let(
+                    text(i, n),
+                    lambda t: F.when(t.rlike(CARD_LAYOUT) & _is_card(_digits(t)), F.length(_digits(t)) * 100 + n).otherwise(best),
+                ),
             )
 
         def choose(cards: Column) -> Column:
