@@ -123,8 +123,6 @@ def brute_components(texts):
 @pytest.mark.parametrize("block", [1024, 3])
 def test_components_against_brute_force(docs, texts, monkeypatch, block):
     monkeypatch.setattr(ngram_join, "BLOCK_DOCS", block)
-    monkeypatch.setattr(ngram_join, "FRAGMENT_SHINGLES", 20_000)
-    monkeypatch.setattr(ngram_join, "CHUNK_SHINGLES", 3_000)
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"], r["n_links"]) for r in near_duplicates(docs).collect()}
     want = brute_components(texts)
     assert got == want

@@ -1,0 +1,40 @@
+"""Which documents the near-duplicate join reads whole."""
+
+import random
+
+import pytest
+from pyspark.sql import functions as F
+
+from tallyhouse.llm.ngram_join import lowest_shingles, near_duplicates, possible_partners, sketched_sets
+
+
+@pytest.mark.parametrize("percent", [30, 75, 90, 100])
+def test_similar_sets_show_enough_common_shingles(percent):
+    lowest, needed = lowest_shingles(percent)
+    rng = random.Random(percent)
+    for _ in range(300):
+        union = [rng.random() for _ in range(rng.randint(1, 1500))]
+        common = -(-len(union) * percent // 100)
+        cut = rng.randint(common, len(union))
+        a, b = union[:cut], union[:common] + union[cut:]
+        shown = len(set(sorted(a)[:lowest]) & set(sorted(b)[:lowest]))
+        assert shown * lowest >= min(len(a), lowest) * needed
+
+
+def test_a_common_passage_makes_no_partners(spark):
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(5000)]
+    passage = rng.choices(words, k=60)
+    texts = [" ".join(rng.choices(words, k=400) + passage) for _ in range(40)]
+    near = texts[0].split()
+    near[7] = "changed"
+    rows = list(enumerate([*texts, " ".join(near), texts[1], None, " "]))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    lowest, needed = lowest_shingles(75)
+    sets = sketched_sets(docs, "doc_id", "text", 5, lowest)
+    classes = sets.where("n_shingles > 0").groupBy("set_id").agg(
+        F.min("id").alias("first_id"), F.first("n_shingles").alias("n"), F.count("*").alias("copies")
+    )
+    assert {r["first_id"] for r in possible_partners(sets, classes, lowest, needed).collect()} == {0, 40}
+    moved = {r["doc_id"]: r["component_id"] for r in near_duplicates(docs).collect() if r["doc_id"] != r["component_id"]}
+    assert moved == {40: 0, 41: 1}
