@@ -23,7 +23,7 @@ ROWS_AT_ONCE = 1000
 BLOCK_SETS = 1024
 BLOCK_SHINGLES = 2_000_000
 # Shingles of the common order whose overlaps are counted at a time.
-SLICE_SHINGLES = 4096
+SLICE_SHINGLES = 2048
 
 
 def set_hash(grams: np.ndarray) -> int:
@@ -102,18 +102,22 @@ def linked(grams: list[np.ndarray], n: np.ndarray, percent: int) -> np.ndarray:
     The common order of all shingles is cut into slices; partial overlaps are counted in each
     and summed per pair.
     """
-    owner = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
-    _, gram = np.unique(np.concatenate(grams), return_inverse=True)
-    order = np.argsort(gram, kind="stable")
-    owner, gram = owner[order], gram[order]
+    owner = np.repeat(np.arange(len(grams), dtype=np.int32), [len(g) for g in grams])
+    joined = np.concatenate(grams)
+    order = np.argsort(joined)
+    owner, joined = owner[order], joined[order]
+    gram = np.cumsum(np.r_[False, joined[1:] != joined[:-1]], dtype=np.int32)
+    del joined, order
     overlap = np.zeros((len(grams), len(grams)), np.float32)
     for start in range(0, int(gram[-1]) + 1, SLICE_SHINGLES):
         low, high = np.searchsorted(gram, (start, start + SLICE_SHINGLES))
         part = np.zeros((len(grams), SLICE_SHINGLES), np.float32)
         part[owner[low:high], gram[low:high] - start] = 1
         overlap += part @ part.T
-    common = overlap.astype(np.int64)
-    found = 100 * common >= percent * (n[:, None] + n - common)
+    # Row by row, since whole matrices of long integers would take most of a worker's memory.
+    found = np.empty(overlap.shape, bool)
+    for row, common in enumerate(overlap):
+        found[row] = (100 + percent) * common.astype(np.int64) >= percent * (n[row] + n)
     np.fill_diagonal(found, False)
     return found
 
