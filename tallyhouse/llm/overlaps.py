@@ -106,10 +106,14 @@ def linked(grams: list[np.ndarray], n: np.ndarray, percent: int) -> np.ndarray:
     joined = np.concatenate(grams)
     order = np.argsort(joined)
     owner, joined = owner[order], joined[order]
-    gram = np.cumsum(np.r_[False, joined[1:] != joined[:-1]], dtype=np.int32)
-    del joined, order
+    # Shingles of one set alone add nothing to any overlap.
+    same = joined[1:] == joined[:-1]
+    shared = np.r_[False, same] | np.r_[same, False]
+    owner, joined = owner[shared], joined[shared]
+    gram = np.cumsum(np.r_[False, joined[1:] != joined[:-1]][: len(joined)], dtype=np.int32)
+    del joined, order, same, shared
     overlap = np.zeros((len(grams), len(grams)), np.float32)
-    for start in range(0, int(gram[-1]) + 1, SLICE_SHINGLES):
+    for start in range(0, int(gram[-1]) + 1 if len(gram) else 0, SLICE_SHINGLES):
         low, high = np.searchsorted(gram, (start, start + SLICE_SHINGLES))
         part = np.zeros((len(grams), SLICE_SHINGLES), np.float32)
         part[owner[low:high], gram[low:high] - start] = 1

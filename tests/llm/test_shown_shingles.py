@@ -3,9 +3,8 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
-from tallyhouse.llm.ngram_join import lowest_shingles, near_duplicates, possible_partners, sketched_sets
+from tallyhouse.llm.ngram_join import families, lowest_shingles, near_duplicates, sketched_sets
 
 
 @pytest.mark.parametrize("percent", [30, 75, 90, 100])
@@ -32,9 +31,7 @@ def test_a_common_passage_makes_no_partners(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     lowest, needed = lowest_shingles(75)
     sets = sketched_sets(docs, "doc_id", "text", 5, lowest)
-    classes = sets.where("n_shingles > 0").groupBy("set_id").agg(
-        F.min("id").alias("first_id"), F.first("n_shingles").alias("n"), F.count("*").alias("copies")
-    )
-    assert {r["first_id"] for r in possible_partners(sets, classes, lowest, needed).collect()} == {0, 40}
+    met = {r["node"] for r in families(sets, lowest, needed).collect()}
+    assert {r["id"] for r in sets.collect() if r["set_id"] in met} == {0, 40}
     moved = {r["doc_id"]: r["component_id"] for r in near_duplicates(docs).collect() if r["doc_id"] != r["component_id"]}
     assert moved == {40: 0, 41: 1}
