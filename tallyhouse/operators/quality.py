@@ -96,6 +96,19 @@ def _count_repeated(df: DataFrame, col: str) -> DataFrame:
     )
 
 
+def _count_overlapping(dim: DataFrame) -> DataFrame:
+    """Versions that share a day with another one of their merchant.
+
+    In order of their start, a version does so when an earlier one ends on or after its start, or the next one
+    starts by its end. No pairs are formed.
+    """
+    order = Window.partitionBy("merchant_id").orderBy("from_date", "merchant_pk")
+    reached = F.max("to_date").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    shares = (reached >= F.col("from_date")) | (F.lead("from_date").over(order) <= F.col("to_date"))
+    valid = dim.where(F.col("merchant_id").isNotNull() & (F.col("from_date") <= F.col("to_date")))
+    return valid.select(shares.alias("shares")).agg(F.count_if("shares").alias("violations"))
+
+
 def _rule(df: DataFrame, table: str, rule: str) -> DataFrame:
     return df.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.col("violations").cast("bigint"))
 
@@ -116,9 +129,7 @@ def constraint_report(facts: DataFrame, dim: DataFrame, methods: DataFrame, stat
             "from_after_to",
         )
     )
-    pairs = overlap_pairs(dim)
-    in_overlap = pairs.select(F.col("pk_a").alias("k")).unionByName(pairs.select(F.col("pk_b").alias("k"))).distinct()
-    parts.append(_rule(in_overlap.agg(F.count(F.lit(1)).alias("violations")), "merchant_versions", "overlapping_versions"))
+    parts.append(_rule(_count_overlapping(dim), "merchant_versions", "overlapping_versions"))
     opens = (
         dim.where(F.col("to_date") == open_end())
         .groupBy("merchant_id")

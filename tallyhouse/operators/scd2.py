@@ -244,20 +244,44 @@ def merge_incremental(
     return existing.unionByName(added)
 
 
-def merge_day_by_day_at_once(dim: DataFrame, snapshots: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """The dimension that daily runs would leave after applying the snapshots one
-    ingestion day at a time, computed in one pass.
-
-    A daily run changes only the merchants that sent a snapshot that day, and
-    what it does to one merchant depends only on that merchant's newest version:
-    the day's snapshot is ignored when older, corrects it when dated on its start,
-    or is appended when it differs. Folding the days of one merchant in order is
-    therefore exactly the windowed chain of :func:`merge_incremental`, computed for
-    all merchants at once. The one thing the sequence of runs adds is key order:
-    a run numbers its new versions after all earlier ones, by merchant, so keys
-    follow (from_date, merchant_id), from_date being the day that added them.
+def one_day_changes(dim: DataFrame, snapshots: DataFrame, run_ts: dt.datetime, largest_key: int) -> DataFrame:
+    """The versions that one day's ``snapshots``, one per merchant, add or change; those of other merchants aren't touched.
+
+    ``dim`` may hold a version several times, with a ``step`` that tells which values are current. A snapshot dated
+    on the newest version's start corrects it, and a later one that differs closes it and opens the next. New keys
+    continue after ``largest_key`` by merchant.
     """
-    return merge_incremental(dim, snapshots, run_ts, key_order=("from_date", "merchant_id"))
+    own = dim.join(snapshots.select("merchant_id"), "merchant_id", "left_semi")
+    newest = own.groupBy("merchant_id").agg(
+        F.max(F.struct("from_date", "merchant_pk", "step", "to_date", *MERCHANT_ATTRS, "date_created", "data_modified")).alias("n")
+    )
+    sent = snapshots.join(newest, "merchant_id", "left").withColumn("known", F.col("n.merchant_pk").isNotNull())
+    later = F.col("ingestion_date") > F.col("n.from_date")
+    differs = attrs_differ("", "n.") & (F.col("ingestion_date") >= F.col("n.from_date"))
+    changing = sent.where(~F.col("known") | differs).withColumn("corrects", F.col("known") & ~later)
+    keyed = number_rows(changing, ["corrects", "merchant_id"], largest_key, "new_key")
+
+    now = F.lit(run_ts).cast("timestamp_ntz")
+
+    def version(key, attrs: str, start, end, created):
+        values = [key, F.col("merchant_id"), *[F.col(f"{attrs}{a}") for a in MERCHANT_ATTRS], start, end, created, now]
+        return F.struct(*[v.alias(name) for name, v in zip(MERCHANT_DIM_COLUMNS, values, strict=True)])
+
+    corrected = version(F.col("n.merchant_pk"), "", F.col("n.from_date"), F.col("n.to_date"), F.col("n.date_created"))
+    last_day = F.date_sub("ingestion_date", 1)
+    closed = version(F.col("n.merchant_pk"), "n.", F.col("n.from_date"), last_day, F.col("n.date_created"))
+    added = version(F.col("new_key"), "", F.col("ingestion_date"), open_end(), now)
+    rows = F.when(F.col("corrects"), F.array(corrected)).otherwise(
+        F.array_compact(F.array(F.when(F.col("n.to_date") != last_day, closed), added))
+    )
+    return keyed.select(F.inline(rows))
+
+
+def with_changes(dim: DataFrame, changes: DataFrame) -> DataFrame:
+    """The dimension with each version as its latest change left it."""
+    columns = [c for c in MERCHANT_DIM_COLUMNS if c != "merchant_pk"]
+    latest = changes.groupBy("merchant_pk").agg(F.max_by(F.struct(*columns), "step").alias("v")).select("merchant_pk", "v.*")
+    return dim.join(latest, "merchant_pk", "left_anti").select(*MERCHANT_DIM_COLUMNS).unionByName(latest)
 
 
 def closed_versions(before: DataFrame, after: DataFrame) -> DataFrame:

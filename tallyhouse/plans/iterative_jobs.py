@@ -19,42 +19,63 @@ from tallyhouse.operators import scd2, validation
 from tallyhouse.operators.keys import max_key, number_rows
 from tallyhouse.plans import pipeline
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.schema import INITIAL_WATERMARK, MERCHANT_DIM_COLUMNS
+from tallyhouse.schema import INITIAL_WATERMARK
 from tallyhouse.session import cut_lineage, fresh_dir
 from tallyhouse.sources import tables as t
 
 DEFAULT_RUN_TS = dt.datetime(2024, 4, 5)
 
 
+# After so many days the small files of the change sets are written together.
+COMPACT_AFTER = 40
+
+
 def merge_day_by_day(wh: Warehouse, snapshots: DataFrame, run_ts: dt.datetime) -> None:
-    """Apply valid snapshots to the stored dimension one ingestion day at a time,
-    writing one dimension version per day, as separate daily runs would.
+    """Apply valid snapshots to the stored dimension one ingestion day at a time, as separate daily runs would.
+
+    A day's run writes only the versions that it adds or changes, beside the dimension; the next one reads both.
+    At the end they become one table again. A run that was cut short is completed by the next: what its days wrote
+    is taken in first, and a day applied twice changes nothing.
 
     A snapshot dated before its merchant's newest stored version is ignored by
     every step, so such snapshots are dropped first and only the remaining days
     become steps (days without snapshots would change nothing).
     """
-    valid = validation.valid_snapshots(snapshots)
-    newest = scd2.newest_versions(wh.read("dim_merchant")).select("merchant_id", "n_from")
-    relevant = valid.join(newest, "merchant_id", "left").where(
+    if not wh.create_if_missing("merchant_changes"):
+        _take_in_changes(wh, run_ts)
+    base = wh.read("dim_merchant")
+    newest = scd2.newest_versions(base).select("merchant_id", "n_from")
+    relevant = scd2.reduce_snapshots(snapshots).join(newest, "merchant_id", "left").where(
         F.col("n_from").isNull() | (F.col("ingestion_date") >= F.col("n_from"))
-    ).drop("n_from")
-    days = [r["ingestion_date"] for r in relevant.select("ingestion_date").distinct().orderBy("ingestion_date").collect()]
-    for d in days:
-        day_rows = relevant.where(F.col("ingestion_date") == F.lit(d))
-        merged = scd2.merge_incremental(wh.read("dim_merchant"), day_rows, run_ts)
-        wh.write_version("dim_merchant", merged.select(*MERCHANT_DIM_COLUMNS), run_ts)
+    )
+    by_day = wh.stage_by_date(relevant.drop("n_from"), "ingestion_date")
+    days = [r["ingestion_date"] for r in by_day.select("ingestion_date").distinct().orderBy("ingestion_date").collect()]
+    largest = max_key(base, "merchant_pk")
+    for step, day in enumerate(days, 1):
+        stored = base.withColumn("step", F.lit(0).cast("bigint")).unionByName(wh.read("merchant_changes"))
+        changes = scd2.one_day_changes(stored, by_day.where(F.col("ingestion_date") == F.lit(day)), run_ts, largest)
+        wh.add_rows("merchant_changes", changes.withColumn("step", F.lit(step)), run_ts)
+        largest = max(largest, max_key(wh.read("merchant_changes"), "merchant_pk"))
+        if step % COMPACT_AFTER == 0:
+            wh.write_version("merchant_changes", wh.read("merchant_changes").hint("rebalance"), run_ts)
+    _take_in_changes(wh, run_ts)
+
+
+def _take_in_changes(wh: Warehouse, run_ts: dt.datetime) -> None:
+    """Write the dimension with its change sets as one table, and empty them in the same step."""
+    changes = wh.read("merchant_changes")
+    if not changes.isEmpty():
+        with wh.one_commit():
+            wh.write_version("dim_merchant", scd2.with_changes(wh.read("dim_merchant"), changes), run_ts)
+            wh.write_version("merchant_changes", changes.limit(0), run_ts)
 
 
 def scd2_batch_by_batch(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """The merchant dimension after applying staged snapshots one day at a time.
-
-    Daily runs are independent per merchant, so their combined effect is computed
-    in one pass (see :func:`tallyhouse.operators.scd2.merge_day_by_day_at_once`);
-    :func:`merge_day_by_day` runs them literally, one stored version per day.
-    """
-    merged = scd2.merge_day_by_day_at_once(t.versions(spark, root), t.snapshots(spark, root), run_ts)
-    return merged.select(*scd2.VERSION_COLUMNS)
+    """The merchant dimension after applying staged snapshots one day at a time."""
+    wh = Warehouse(spark, fresh_dir(spark, "warehouse"))
+    pipeline.seed_from_tables(wh, spark, root)
+    merge_day_by_day(wh, t.snapshots(spark, root), run_ts)
+    return wh.read("dim_merchant").select(*scd2.VERSION_COLUMNS)
 
 
 def load_day_by_day(wh: Warehouse, payments: DataFrame, run_ts: dt.datetime) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import facts as fx
 from tallyhouse.operators import incremental as inc
-from tallyhouse.operators import kpi, repair
+from tallyhouse.operators import kpi, repair, spellings
 from tallyhouse.operators.reports import current_payments
 from tallyhouse.plans import pipeline
 from tallyhouse.plans.fact_jobs import DEFAULT_RUN_TS
@@ -87,6 +87,37 @@ def resync_facts(wh: Warehouse, payments: DataFrame, run_ts: dt.datetime) -> lis
     return wh.replace_changed_dates(others.unionByName(fx.fact_rows(keyed, run_ts)), CONTENT)
 
 
+def merge_member_spellings(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """The fact table, with names for keys, after a warehouse load and the merge of members that differ only in spelling."""
+    wh = _taken_over(spark, root)
+    pipeline.run_etl(wh, t.payments(spark, root), t.snapshots(spark, root), run_ts)
+    merge_spellings(wh, run_ts)
+    return pipeline.business_facts(wh).select(
+        "payment_id", "merchant_id", "method_name", "status_name", "payment_date", "payment_amount"
+    )
+
+
+def merge_spellings(wh: Warehouse, run_ts: dt.datetime) -> list[dt.date]:
+    """Move the facts of methods, statuses and merchants that differ only in case or outer blanks to one spelling.
+
+    A moved fact goes to the merchant version valid on its payment date; where there is none, a placeholder is
+    written first. The other spellings stay in the dimensions, without facts. Returns the payment dates written.
+    """
+    dim = wh.read("dim_merchant")
+    facts = repair.with_merchant_id(wh.read_facts(), dim)
+    for column, table, key, name in (
+        ("payment_method_fk", "dim_payment_method", "payment_method_pk", "payment_method_name"),
+        ("payment_status_fk", "dim_payment_status", "payment_status_pk", "payment_status_name"),
+    ):
+        facts = spellings.on_kept_key(facts, column, spellings.moved_keys(wh.read(table), key, name))
+    kept = facts.join(spellings.moved_merchants(dim), "merchant_id", "left")
+    stay = kept.where(F.col("kept_id").isNull()).select(*FACT_COLUMNS)
+    moving = kept.where(F.col("kept_id").isNotNull()).withColumn("merchant_id", F.col("kept_id")).drop("merchant_fk", "kept_id")
+    valid = pipeline.resolve_with_placeholders(wh, moving, run_ts, pipeline.RunReport())
+    moved = moving.join(valid.select("merchant_id", "payment_date", "merchant_fk"), ["merchant_id", "payment_date"])
+    return wh.replace_changed_dates(stay.unionByName(moved.select(*FACT_COLUMNS)))
+
+
 def kpi_changes_after_load(
     spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, run_ts: dt.datetime = DEFAULT_RUN_TS
 ) -> DataFrame:

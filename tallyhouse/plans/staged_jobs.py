@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import incremental as inc
-from tallyhouse.operators import lookups, quality, reports, validation
+from tallyhouse.operators import lookups, quality, recovery, reports, validation
 from tallyhouse.plans.sql_rules import (
     PAYMENT_REASONS,
     SNAPSHOT_REASONS,
@@ -143,6 +143,11 @@ def staged_merchant_scorecard(spark: SparkSession, root: str, as_of: dt.date = S
     return reports.staged_scorecard(reports.current_payments(t.payments(spark, root)), as_of)
 
 
+def rejected_payment_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """Every rejected payment and the approved payment by which its customer paid the merchant within a week, if any."""
+    return recovery.recovered_payments(reports.current_payments(t.payments(spark, root)))
+
+
 def stale_facts(spark: SparkSession, root: str) -> DataFrame:
     """Facts left on an old date after their payment was re-sent under another date."""
     return reports.stale_facts(t.facts(spark, root), reports.current_payments(t.payments(spark, root)))

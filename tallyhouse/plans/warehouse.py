@@ -62,6 +62,9 @@ FEED_REJECT_SCHEMA = T.StructType(
     _LINE_KEY + [T.StructField("line", T.StringType()), T.StructField("reasons", T.ArrayType(T.StringType()))]
 )
 
+# Merchant versions that a daily merge added or changed; the latest step holds a version's current values.
+MERCHANT_CHANGE_SCHEMA = T.StructType(MERCHANT_DIM_SCHEMA.fields + [T.StructField("step", T.LongType())])
+
 # Versioned tables of a warehouse and their schemas.
 VERSIONED = {
     "staging_payments": PAYMENT_FEED_SCHEMA,
@@ -72,6 +75,7 @@ VERSIONED = {
     "dim_payment_method": METHOD_SCHEMA,
     "dim_payment_status": STATUS_SCHEMA,
     "dim_merchant": MERCHANT_DIM_SCHEMA,
+    "merchant_changes": MERCHANT_CHANGE_SCHEMA,
     "feed_payments": FEED_PAYMENT_SCHEMA,
     "feed_merchants": FEED_MERCHANT_SCHEMA,
     "feed_rejects": FEED_REJECT_SCHEMA,
@@ -209,11 +213,11 @@ class Warehouse:
         self.write_version(name, df)
         return True
 
-    def stage_by_date(self, payments: DataFrame) -> DataFrame:
-        """``payments``, or rows made of them, stored in a new folder by payment date and read back, for runs that read a few dates each."""
+    def stage_by_date(self, rows: DataFrame, date: str = "payment_date") -> DataFrame:
+        """``rows`` stored in a new folder by their ``date`` and read back, for runs that read a few dates each."""
         path = f"{self.root}/staged-{uuid.uuid4().hex[:12]}"
-        payments.hint("rebalance", "payment_date").write.partitionBy("payment_date").parquet(path)
-        return self.spark.read.schema(payments.schema).parquet(path).select(*payments.columns)
+        rows.hint("rebalance", date).write.partitionBy(date).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
     # -- fact table ---------------------------------------------------------
     @property

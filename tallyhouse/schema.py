@@ -18,6 +18,8 @@ INITIAL_WATERMARK = dt.datetime(2000, 1, 1)
 PAYMENTS_CONTROL_NAME = "merchants.payments"
 # The only status name with a meaning for the KPIs; compared exactly.
 REJECTED = "Rejected"
+# The status of payments that went through.
+APPROVED = "Approved"
 # All four attributes of a placeholder (inferred) merchant version.
 UNKNOWN = "unknown"
 

@@ -92,10 +92,16 @@ def test_daily_merges_equal_the_one_pass_fold(spark):
     wh.create_if_missing("dim_merchant", dim)
     iterative_jobs.merge_day_by_day(wh, snaps, RUN_TS)
     daily = spark_rows(wh.read("dim_merchant").select(*scd2.VERSION_COLUMNS))
-    folded = spark_rows(scd2.merge_day_by_day_at_once(dim, snaps, RUN_TS).select(*scd2.VERSION_COLUMNS))
+    folded = spark_rows(
+        scd2.merge_incremental(dim, snaps, RUN_TS, key_order=("from_date", "merchant_id")).select(*scd2.VERSION_COLUMNS)
+    )
     assert daily == folded
     once = scd2.merge_incremental(dim, snaps, RUN_TS)
     assert _without_keys(once) == _without_keys(wh.read("dim_merchant"))
+    stored = wh.current_versions()["dim_merchant"]
+    iterative_jobs.merge_day_by_day(wh, snaps, RUN_TS)
+    assert spark_rows(wh.read("dim_merchant").select(*scd2.VERSION_COLUMNS)) == daily
+    assert wh.current_versions()["dim_merchant"] == stored  # nothing new, nothing written
     rows = {(r["merchant_id"], r["from_date"]): r for r in once.collect()}
     assert rows[("A", dt.date(2024, 1, 6))]["address"] == "9 St"
     assert rows[("A", dt.date(2024, 1, 1))]["to_date"] == dt.date(2024, 1, 5)
