@@ -244,44 +244,43 @@ def merge_incremental(
     return existing.unionByName(added)
 
 
-def one_day_changes(dim: DataFrame, snapshots: DataFrame, run_ts: dt.datetime, largest_key: int) -> DataFrame:
+def one_day_changes(dim: DataFrame, snapshots: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """The versions that one day's ``snapshots``, one per merchant, add or change; those of other merchants aren't touched.
 
     ``dim`` may hold a version several times, with a ``step`` that tells which values are current. A snapshot dated
-    on the newest version's start corrects it, and a later one that differs closes it and opens the next. New keys
-    continue after ``largest_key`` by merchant.
+    on the newest version's start corrects it, and a later one that differs closes it and opens the next, which has
+    no key yet.
     """
-    own = dim.join(snapshots.select("merchant_id"), "merchant_id", "left_semi")
-    newest = own.groupBy("merchant_id").agg(
-        F.max(F.struct("from_date", "merchant_pk", "step", "to_date", *MERCHANT_ATTRS, "date_created", "data_modified")).alias("n")
-    )
-    sent = snapshots.join(newest, "merchant_id", "left").withColumn("known", F.col("n.merchant_pk").isNotNull())
-    later = F.col("ingestion_date") > F.col("n.from_date")
-    differs = attrs_differ("", "n.") & (F.col("ingestion_date") >= F.col("n.from_date"))
-    changing = sent.where(~F.col("known") | differs).withColumn("corrects", F.col("known") & ~later)
-    keyed = number_rows(changing, ["corrects", "merchant_id"], largest_key, "new_key")
-
+    version_of = F.struct("from_date", "merchant_pk", "step", "to_date", *MERCHANT_ATTRS, "date_created", "data_modified")
+    day = snapshots.select("merchant_id", F.struct("ingestion_date", *MERCHANT_ATTRS).alias("s"))
+    sent = day.join(dim.select("merchant_id", version_of.alias("v")), "merchant_id", "left")
+    sent = sent.groupBy("merchant_id").agg(F.any_value("s").alias("s"), F.max("v").alias("n"))
+    start, first, last_day = F.col("s.ingestion_date"), F.col("n.from_date"), F.date_sub("s.ingestion_date", 1)
+    changing = sent.where(F.col("n").isNull() | (attrs_differ("s.", "n.") & (start >= first)))
     now = F.lit(run_ts).cast("timestamp_ntz")
 
     def version(key, attrs: str, start, end, created):
         values = [key, F.col("merchant_id"), *[F.col(f"{attrs}{a}") for a in MERCHANT_ATTRS], start, end, created, now]
         return F.struct(*[v.alias(name) for name, v in zip(MERCHANT_DIM_COLUMNS, values, strict=True)])
 
-    corrected = version(F.col("n.merchant_pk"), "", F.col("n.from_date"), F.col("n.to_date"), F.col("n.date_created"))
-    last_day = F.date_sub("ingestion_date", 1)
-    closed = version(F.col("n.merchant_pk"), "n.", F.col("n.from_date"), last_day, F.col("n.date_created"))
-    added = version(F.col("new_key"), "", F.col("ingestion_date"), open_end(), now)
-    rows = F.when(F.col("corrects"), F.array(corrected)).otherwise(
-        F.array_compact(F.array(F.when(F.col("n.to_date") != last_day, closed), added))
-    )
-    return keyed.select(F.inline(rows))
+    corrected = version(F.col("n.merchant_pk"), "s.", first, F.col("n.to_date"), F.col("n.date_created"))
+    closed = version(F.col("n.merchant_pk"), "n.", first, last_day, F.col("n.date_created"))
+    added = version(F.lit(None).cast("bigint"), "s.", start, open_end(), now)
+    both = F.array_compact(F.array(F.when(F.col("n.to_date") != last_day, closed), added))
+    return changing.select(F.inline(F.when(start == first, F.array(corrected)).otherwise(both)))
 
 
 def with_changes(dim: DataFrame, changes: DataFrame) -> DataFrame:
-    """The dimension with each version as its latest change left it."""
-    columns = [c for c in MERCHANT_DIM_COLUMNS if c != "merchant_pk"]
-    latest = changes.groupBy("merchant_pk").agg(F.max_by(F.struct(*columns), "step").alias("v")).select("merchant_pk", "v.*")
-    return dim.join(latest, "merchant_pk", "left_anti").select(*MERCHANT_DIM_COLUMNS).unionByName(latest)
+    """The dimension with each version as its latest change left it.
+
+    New versions get the keys after the largest one, by the day that added them and by merchant.
+    """
+    columns = [c for c in MERCHANT_DIM_COLUMNS if c not in ("merchant_pk", "merchant_id", "from_date")]
+    latest = changes.groupBy("merchant_pk", "merchant_id", "from_date").agg(F.max_by(F.struct(*columns), "step").alias("v"))
+    latest = latest.select("merchant_pk", "merchant_id", "from_date", "v.*")
+    changed, added = latest.where("merchant_pk IS NOT NULL"), latest.where("merchant_pk IS NULL").drop("merchant_pk")
+    numbered = number_rows(added, ["from_date", "merchant_id"], max_key(dim, "merchant_pk"), "merchant_pk")
+    return dim.join(changed, "merchant_pk", "left_anti").select(*MERCHANT_DIM_COLUMNS).unionByName(changed).unionByName(numbered)
 
 
 def closed_versions(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def merge_day_by_day(wh: Warehouse, snapshots: DataFrame, run_ts: dt.datetime) -
     """Apply valid snapshots to the stored dimension one ingestion day at a time, as separate daily runs would.
 
     A day's run writes only the versions that it adds or changes, beside the dimension; the next one reads both.
-    At the end they become one table again. A run that was cut short is completed by the next: what its days wrote
+    At the end they become one table again, and new versions get their keys in the order of the days. A run that was cut short is completed by the next: what its days wrote
     is taken in first, and a day applied twice changes nothing.
 
     A snapshot dated before its merchant's newest stored version is ignored by
@@ -50,12 +50,12 @@ def merge_day_by_day(wh: Warehouse, snapshots: DataFrame, run_ts: dt.datetime) -
     )
     by_day = wh.stage_by_date(relevant.drop("n_from"), "ingestion_date")
     days = [r["ingestion_date"] for r in by_day.select("ingestion_date").distinct().orderBy("ingestion_date").collect()]
-    largest = max_key(base, "merchant_pk")
+    sent = by_day.select("merchant_id").distinct()
+    concerned = cut_lineage(base.join(sent, "merchant_id", "left_semi").withColumn("step", F.lit(0).cast("bigint")))
     for step, day in enumerate(days, 1):
-        stored = base.withColumn("step", F.lit(0).cast("bigint")).unionByName(wh.read("merchant_changes"))
-        changes = scd2.one_day_changes(stored, by_day.where(F.col("ingestion_date") == F.lit(day)), run_ts, largest)
+        stored = concerned.unionByName(wh.read("merchant_changes"))
+        changes = scd2.one_day_changes(stored, by_day.where(F.col("ingestion_date") == F.lit(day)), run_ts)
         wh.add_rows("merchant_changes", changes.withColumn("step", F.lit(step)), run_ts)
-        largest = max(largest, max_key(wh.read("merchant_changes"), "merchant_pk"))
         if step % COMPACT_AFTER == 0:
             wh.write_version("merchant_changes", wh.read("merchant_changes").hint("rebalance"), run_ts)
     _take_in_changes(wh, run_ts)
