@@ -196,9 +196,10 @@ def scorecard_series(
     For as_of A the window starts at T = A - 7, so the answer is the suffix total
     from the first fact date d >= T. Each merchant-day row d, with previous fact
     date p, therefore answers exactly the as_of dates in [p + 8, d + 7]; exploding
-    that range yields each output row once, without a join.
+    that range yields each output row once, without a join. Facts before the first
+    window play no part and aren't read.
     """
-    suffix = _suffix_sums(daily_merchant_totals(facts, dim, statuses))
+    suffix = _suffix_sums(daily_merchant_totals(trailing_window(facts, first_day), dim, statuses))
     lo = F.greatest(F.coalesce(F.date_add("prev_date", WINDOW_DAYS + 1), F.lit(first_day)), F.lit(first_day))
     hi = F.least(F.date_add("payment_date", WINDOW_DAYS), F.lit(last_day))
     return (
