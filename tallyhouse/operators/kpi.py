@@ -250,7 +250,13 @@ def answer_tables(facts: DataFrame, dim: DataFrame, statuses: DataFrame) -> tupl
 
 
 def answer_requests(requests: DataFrame, facts: DataFrame, dim: DataFrame, statuses: DataFrame) -> DataFrame:
-    """Answer logged KPI requests as the API would, for each request's own day."""
+    """Answer logged KPI requests as the API would, for each request's own day.
+
+    Facts before the first request's window aren't read.
+    """
+    first_day = requests.agg(F.min(F.to_date("requested_at")).alias("day")).first()["day"]
+    if first_day is not None:
+        facts = trailing_window(facts, first_day)
     suffix, known = answer_tables(facts, dim, statuses)
     return answer_with(requests, suffix, known)
 
@@ -261,7 +267,8 @@ def answer_with(requests: DataFrame, suffix: DataFrame, known: DataFrame) -> Dat
     Distinct (merchant_id, as_of) questions are answered by an as-of lookup into
     the per-merchant suffix totals: questions and daily rows are ordered together
     per merchant and each question takes the totals of the first fact date on or
-    after its window start. Unknown merchants get ``found = false`` and no value.
+    after its window start. Unknown merchants get ``found = false`` and no value; a
+    request without a time has no window, so nothing is in it.
     """
     asked = requests.select(
         "request_id",
@@ -269,7 +276,7 @@ def answer_with(requests: DataFrame, suffix: DataFrame, known: DataFrame) -> Dat
         "merchant_id",
         F.create_map(*[x for kv in ROUTE_KPIS.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])[F.col("route")].alias("kpi"),
     )
-    questions = asked.select("merchant_id", "as_of").distinct()
+    questions = asked.where(F.col("as_of").isNotNull()).select("merchant_id", "as_of").distinct()
     nulls = [F.lit(None).cast(t).alias(k) for k, t in zip(KPI_COLUMNS, ("bigint", "bigint", MONEY_SUM, MONEY_SUM))]
     events = suffix.select("merchant_id", F.col("payment_date").alias("_key"), F.lit(0).alias("_kind"), F.lit(None).cast("date").alias("as_of"), *KPI_COLUMNS).unionByName(
         questions.select("merchant_id", window_start(F.col("as_of")).alias("_key"), F.lit(1).alias("_kind"), "as_of", *nulls)
