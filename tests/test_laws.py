@@ -140,6 +140,16 @@ def test_stream_upsert_does_not_depend_on_batches(spark):
     assert spark_rows(ps.upsert_table(spark, out)) == got
 
 
+def test_stream_keeps_no_state_and_reads_small_files_together(spark, tmp_path):
+    root = _folder("odd")
+    t.payments(spark, root).repartition(5).write.parquet(f"{tmp_path}/payment_records.parquet")
+    out, ck = f"{tmp_path}/out", f"{tmp_path}/ck"
+    ps.run_upsert_stream(spark, ps.payment_stream(spark, str(tmp_path), batch_bytes=ps.BATCH_BYTES), out, ck)
+    assert [f for f in os.listdir(f"{out}/changes") if f.startswith("batch_id=")] == ["batch_id=0"]
+    assert not os.path.exists(f"{ck}/upsert/state")
+    assert spark_rows(ps.upsert_table(spark, out)) == duckdb_rows(staged_jobs.CURRENT_PAYMENTS_SQL, root)
+
+
 def test_replay_and_restart_keep_the_warehouse(spark):
     root = _folder("sf0.001")
     replay = {r["target"]: r for r in fact_jobs.etl_replay_idempotent(spark, root).collect()}
