@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse.operators import kpi
+from tallyhouse.streaming.payments import file_stream
 
 REQUEST_SCHEMA = T.StructType(
     [
@@ -34,12 +35,9 @@ ANSWER_SCHEMA = T.StructType(
 )
 
 
-def request_stream(spark: SparkSession, folder: str, pattern: str = "kpi_requests*.parquet", files_per_batch: int = 1) -> DataFrame:
-    return (
-        spark.readStream.schema(REQUEST_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{folder.rstrip('/')}/{pattern}")
-    )
+def request_stream(spark: SparkSession, folder: str, pattern: str = "kpi_requests*.parquet", **batches: int) -> DataFrame:
+    """The KPI requests of ``folder`` as a stream. Every micro-batch goes through all merchants' totals once."""
+    return file_stream(spark, REQUEST_SCHEMA, f"{folder.rstrip('/')}/{pattern}", **batches)
 
 
 def run_request_stream(
