@@ -133,6 +133,14 @@ def test_components_against_brute_force(docs, texts, monkeypatch, block):
     assert kept == {i for i, (_, c, _) in want.items() if i == c}
 
 
+def test_shared_shingles_take_one_row_per_set_however_many_fragments(docs, monkeypatch):
+    few = ngram_join.shared_shingles(docs.coalesce(1), "doc_id", "text", 75, 5)[1].count()
+    monkeypatch.setattr(ngram_join, "FRAGMENT_SHINGLES", 500)
+    sets, shared = ngram_join.shared_shingles(docs.coalesce(1), "doc_id", "text", 75, 5)
+    assert shared.count() == shared.select("set_id").distinct().count() == few > 0
+    assert sets.count() == docs.count()
+
+
 def test_components_of_a_long_path(spark):
     edges = [(i, i + 1) for i in range(100, 180)] + [(7, 7), (3, 5)]
     got = {(r["node"], r["component"]) for r in connected_components(spark.createDataFrame(edges, "a int, b int")).collect()}
