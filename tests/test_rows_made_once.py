@@ -47,3 +47,7 @@ def test_payments_are_dealt_once_for_their_latest_rows(spark):
     assert sorted(latest_payments(rows).collect()) == sorted(current.select(*PAYMENT_COLUMNS).collect())
 
 
+def test_scorecard_of_the_stream_does_not_count_distinct_rows(spark, sf0001):
+    assert plan(stream_merchant_scorecard(spark, sf0001)).count("Exchange hashpartitioning") == 2
+
+
