@@ -51,3 +51,8 @@ def test_scorecard_of_the_stream_does_not_count_distinct_rows(spark, sf0001):
     assert plan(stream_merchant_scorecard(spark, sf0001)).count("Exchange hashpartitioning") == 2
 
 
+def test_reasons_are_made_for_refused_payments_only(spark):
+    filters = [line for line in plan(quarantine_payments(payments(spark))).splitlines() if "Filter" in line]
+    assert filters and not any("array_compact" in f or "array(" in f for f in filters)
+
+
