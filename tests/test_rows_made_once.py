@@ -56,3 +56,12 @@ def test_reasons_are_made_for_refused_payments_only(spark):
     assert filters and not any("array_compact" in f or "array(" in f for f in filters)
 
 
+def test_texts_stay_in_place_when_near_duplicates_go(spark):
+    docs = spark.createDataFrame([(i, f"one two three four five six {i // 2}") for i in range(6)], "doc_id long, text string")
+    path = fresh_dir(spark, "test-docs")
+    docs.write.parquet(path)
+    kept = keep_one_of_each(spark.read.parquet(path))
+    assert "Exchange hashpartitioning" not in plan(kept)
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 2, 4]
+
+
