@@ -16,6 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.tables import stored
 from tallyhouse.operators.validation import distinct_valid_payments
 from tallyhouse.schema import REJECTED
 
@@ -47,7 +48,10 @@ def rejection_scores(payments: DataFrame, split_date: dt.date) -> DataFrame:
     To keep training rows from seeing their own labels, a fixed half of the
     training rows supplies the rates and the other half fits the model.
     """
-    rows = distinct_valid_payments(payments).withColumn("label", (F.col("status") == F.lit(REJECTED)).cast("double"))
+    # The distinct rows are read nine times below, so they are made once.
+    rows = stored(distinct_valid_payments(payments), "model-rows").withColumn(
+        "label", (F.col("status") == F.lit(REJECTED)).cast("double")
+    )
     train = rows.where(F.col("payment_date") <= F.lit(split_date))
     prior = train.agg(F.avg("label").alias("p")).first()["p"] or 0.0
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")

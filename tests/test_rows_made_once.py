@@ -65,3 +65,11 @@ def test_texts_stay_in_place_when_near_duplicates_go(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 2, 4]
 
 
+def test_risk_model_reads_its_source_once(spark):
+    path = fresh_dir(spark, "test-payments")
+    payments(spark, 400).write.parquet(path)
+    scored = rejection_scores(spark.read.parquet(path), DAY + dt.timedelta(days=9))
+    assert scored.count() > 0
+    assert not any(path in f for f in scored.inputFiles())
+
+
