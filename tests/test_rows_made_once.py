@@ -73,3 +73,19 @@ def test_risk_model_reads_its_source_once(spark):
     assert not any(path in f for f in scored.inputFiles())
 
 
+def test_wanted_facts_are_computed_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(i):
+        made.add(1)
+        return i
+
+    wh = Warehouse(spark, fresh_dir(spark, "warehouse"))
+    wh.create_if_missing("fact_payments")
+    constant = {"payment_date": F.lit(DAY), "ingestion_date": F.lit(DAY), "sys_loading_date": F.lit(dt.datetime(2024, 3, 2))}
+    columns = [constant.get(f.name, F.lit(1)).cast(f.dataType).alias(f.name) for f in FACT_SCHEMA if f.name != "payment_id"]
+    wanted = spark.range(10).select(counted.asNondeterministic()("id").alias("payment_id"), *columns)
+    assert wh.replace_changed_dates(wanted) == [DAY]
+    assert wh.read_facts().count() == 10
+    assert made.value == 10
