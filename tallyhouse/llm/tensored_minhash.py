@@ -132,29 +132,36 @@ def table_buckets(sets: DataFrame) -> DataFrame:
 
 def component_of_sets(sets: DataFrame, met: DataFrame, percent: int) -> DataFrame:
     """``(set_id, component)`` of the ``sets`` that link with another one of a bucket of ``met(bucket, set_id, leader, size)``."""
-    stars = met.where("set_id != leader").select(F.col("set_id").alias("a"), F.col("leader").alias("b")).distinct()
-    links = stored(similar_pairs(stars, sets, percent), "minhash-links")
+    stars = stored(stars_of_leaders(met), "minhash-stars")
+    links = stored(similar_pairs(stars.select("a", "b"), sets, percent), "minhash-links")
     component = stored(connected_components(links), "minhash-components").select(
         F.col("node").alias("set_id"), "component"
     )
-    # Two sets of a bucket that its leader's links did not join have not been compared yet.
-    label = F.coalesce("component", "set_id")
-    parted = (
-        met.where("size > 2")
-        .join(component, "set_id", "left")
-        .groupBy("bucket")
-        .agg(F.min(label).alias("low"), F.max(label).alias("high"))
-        .where("low != high")
-    )
-    open_edges = stored(
-        met.where("set_id != leader").join(parted, "bucket", "left_semi").select(
-            F.col("set_id").alias("a"), F.col("leader").alias("b")
-        ).distinct(),
-        "minhash-open",
-    )
+    open_edges = stored(unsettled_stars(stars, component), "minhash-open")
     if open_edges.isEmpty():
         return component
     more = block_links(sets, connected_components(open_edges), percent).select(
         F.col("set_id").alias("a"), F.col("least").alias("b")
     )
     return connected_components(links.union(stored(more, "minhash-more"))).select(F.col("node").alias("set_id"), "component")
+
+
+def stars_of_leaders(met: DataFrame) -> DataFrame:
+    """``(a, b, crowd)``: each set ``a`` once with every leader ``b`` it met, and whether other sets were there too in some bucket."""
+    return (
+        met.where("set_id != leader")
+        .groupBy(F.col("set_id").alias("a"), F.col("leader").alias("b"))
+        .agg(F.max(F.col("size") > 2).alias("crowd"))
+    )
+
+
+def unsettled_stars(stars: DataFrame, component: DataFrame) -> DataFrame:
+    """The ``(a, b)`` of leaders whose links did not join all the sets that met them in a crowd: those are not all compared yet.
+
+    A set shares up to 256 buckets with one leader, so this is asked once for each leader and not for each bucket.
+    """
+    crowd = stars.where("crowd").select("a", "b")
+    of_a, of_b = (component.select(F.col("set_id").alias(c), F.col("component").alias(f"of_{c}")) for c in "ab")
+    labelled = crowd.join(of_a, "a", "left").join(of_b, "b", "left")
+    apart = labelled.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("b").distinct()
+    return crowd.join(apart, "b", "left_semi").select("a", "b")

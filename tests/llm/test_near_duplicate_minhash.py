@@ -2,7 +2,7 @@
 
 import random
 
-from tallyhouse.llm.tensored_minhash import near_duplicate_components
+from tallyhouse.llm.tensored_minhash import near_duplicate_components, stars_of_leaders, unsettled_stars
 
 SCHEMA = "doc_id bigint, text string, n_shingles string, set_id string"
 
@@ -52,3 +52,13 @@ def test_a_chain_of_changes_is_one_component(spark):
 
 def test_empty_table(spark):
     assert found(spark, []) == []
+
+
+def test_a_set_that_shares_many_buckets_with_a_leader_is_looked_at_once(spark):
+    rows = [(bucket, set_id, 1, 6) for bucket in range(50) for set_id in range(1, 7)]
+    met = spark.createDataFrame([*rows, (50, 9, 8, 2), (50, 8, 8, 2)], "bucket bigint, set_id bigint, leader bigint, size bigint")
+    stars = stars_of_leaders(met)
+    assert sorted(stars.collect()) == [*((a, 1, True) for a in range(2, 7)), (9, 8, False)]
+    joined = spark.createDataFrame([(i, 1) for i in range(1, 6)], "set_id bigint, component bigint")
+    assert sorted(unsettled_stars(stars, joined).collect()) == [(a, 1) for a in range(2, 7)]
+    assert unsettled_stars(stars, joined.union(spark.createDataFrame([(6, 1)], joined.schema))).isEmpty()
