@@ -48,13 +48,17 @@ def merge_day_by_day(wh: Warehouse, snapshots: DataFrame, run_ts: dt.datetime) -
     relevant = scd2.reduce_snapshots(snapshots).join(newest, "merchant_id", "left").where(
         F.col("n_from").isNull() | (F.col("ingestion_date") >= F.col("n_from"))
     )
-    by_day = wh.stage_by_date(relevant.drop("n_from"), "ingestion_date")
+    relevant, staged = relevant.drop("n_from"), fresh_dir(wh.spark, "snapshots-by-day")
+    relevant.hint("rebalance", "ingestion_date").write.partitionBy("ingestion_date").parquet(staged)
+    reader = wh.spark.read.schema(relevant.schema).option("basePath", staged)
+    by_day = reader.parquet(staged)
     days = [r["ingestion_date"] for r in by_day.select("ingestion_date").distinct().orderBy("ingestion_date").collect()]
     sent = by_day.select("merchant_id").distinct()
     concerned = cut_lineage(base.join(sent, "merchant_id", "left_semi").withColumn("step", F.lit(0).cast("bigint")))
     for step, day in enumerate(days, 1):
         stored = concerned.unionByName(wh.read("merchant_changes"))
-        changes = scd2.one_day_changes(stored, by_day.where(F.col("ingestion_date") == F.lit(day)), run_ts)
+        # Read from its own folder, a day is known to be small, and the versions need not be shuffled to meet it.
+        changes = scd2.one_day_changes(stored, reader.parquet(f"{staged}/ingestion_date={day}"), run_ts)
         wh.add_rows("merchant_changes", changes.withColumn("step", F.lit(step)), run_ts)
         if step % COMPACT_AFTER == 0:
             wh.write_version("merchant_changes", wh.read("merchant_changes").hint("rebalance"), run_ts)

@@ -6,12 +6,14 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.ngram_join import keep_one_of_each
+from tallyhouse.llm.tables import stored
 from tallyhouse.operators.models import rejection_scores
 from tallyhouse.operators.reports import current_payments, latest_payments
+from tallyhouse.operators.scd2 import one_day_changes
 from tallyhouse.operators.validation import quarantine_payments
 from tallyhouse.plans.stream_jobs import stream_merchant_scorecard
-from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.schema import FACT_SCHEMA, PAYMENT_COLUMNS, PAYMENT_FEED_SCHEMA
+from tallyhouse.plans.warehouse import MERCHANT_CHANGE_SCHEMA, Warehouse
+from tallyhouse.schema import FACT_SCHEMA, MERCHANT_FEED_SCHEMA, PAYMENT_COLUMNS, PAYMENT_FEED_SCHEMA
 from tallyhouse.session import fresh_dir
 
 DAY = dt.date(2024, 3, 1)
@@ -89,3 +91,15 @@ def test_wanted_facts_are_computed_once(spark):
     assert wh.replace_changed_dates(wanted) == [DAY]
     assert wh.read_facts().count() == 10
     assert made.value == 10
+
+
+def test_a_daily_merge_does_not_shuffle_the_dimension(spark):
+    version = (1, "A", "a", "1 St", "555", None, DAY, dt.date(2999, 12, 31), dt.datetime(2024, 3, 1), dt.datetime(2024, 3, 1), 0)
+    dim = spark.createDataFrame([version], MERCHANT_CHANGE_SCHEMA)
+    sent = [("A", "a", "2 St", "555", None, DAY + dt.timedelta(days=1)), ("B", "b", "3 St", "556", None, DAY)]
+    changes = one_day_changes(dim, stored(spark.createDataFrame(sent, MERCHANT_FEED_SCHEMA), "sent"), dt.datetime(2024, 4, 5))
+    below_first_shuffle = plan(changes).rsplit("Exchange hashpartitioning", 1)[1]
+    assert "BroadcastHashJoin [merchant_id" in below_first_shuffle and "LeftSemi" in below_first_shuffle
+    assert sorted((r.merchant_id, r.address, r.to_date.year) for r in changes.collect()) == [
+        ("A", "1 St", 2024), ("A", "2 St", 2999), ("B", "3 St", 2999)
+    ]
