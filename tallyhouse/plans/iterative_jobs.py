@@ -13,13 +13,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.tables import stored
 from tallyhouse.operators import facts as fx
 from tallyhouse.operators import incremental as inc
 from tallyhouse.operators import scd2, validation
 from tallyhouse.operators.keys import max_key, number_rows
 from tallyhouse.plans import pipeline
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.schema import INITIAL_WATERMARK
 from tallyhouse.session import cut_lineage, fresh_dir
 from tallyhouse.sources import tables as t
 
@@ -89,25 +89,25 @@ def load_day_by_day(wh: Warehouse, payments: DataFrame, run_ts: dt.datetime) ->
     Day d's run sees new rows exactly when some valid row arrived on d, and its
     high mark is then d, so the list of arrival days drives the loop; days without
     arrivals would change nothing and are skipped. The keys of a payment don't depend
-    on the day of the run, so they are resolved once, and stored by payment date with
-    the day on which each new member is first needed. A day's run then adds its new
-    members, replaces the dates it touches and moves the watermark.
+    on the day of the run, so they are resolved once, and stored by the day whose run
+    is the first to load the payment. A day's run then adds its new members, replaces
+    the dates that no earlier day touched, adds the day's arrivals to the others, whose
+    rows are loaded already, and moves the watermark.
     """
     w = inc.read_watermark(wh.read("load_control"))
-    valid = validation.distinct_valid_payments(payments)
-    arrivals = valid.where(inc.is_new(w)).select(F.col("ingestion_date").alias("run_day"), "payment_date").distinct()
-    runs = cut_lineage(arrivals)  # at most one row per pair of calendar days
+    arrived = validation.valid_payments(payments).where(inc.is_new(w))
+    runs = cut_lineage(arrived.select(F.col("ingestion_date").alias("run_day"), "payment_date").distinct())  # pairs of calendar days
     dates: dict[dt.date, list[dt.date]] = {}
     for r in runs.orderBy("run_day").collect():
         dates.setdefault(r["run_day"], []).append(r["payment_date"])
-    restaged = inc.restage(valid, runs.select("payment_date").distinct())
+    restaged = stored(_with_run_day(payments, runs), "restaged-payments")
 
     members = {
         "dim_payment_method": _members_by_day(
-            wh.read("dim_payment_method"), restaged, runs, "payment_method", "payment_method_pk", "payment_method_name"
+            wh.read("dim_payment_method"), restaged, "payment_method", "payment_method_pk", "payment_method_name"
         ),
         "dim_payment_status": _members_by_day(
-            wh.read("dim_payment_status"), restaged, runs, "status", "payment_status_pk", "payment_status_name"
+            wh.read("dim_payment_status"), restaged, "status", "payment_status_pk", "payment_status_name"
         ),
     }
     stamp = F.lit(run_ts).cast("timestamp_ntz")
@@ -115,41 +115,50 @@ def load_day_by_day(wh: Warehouse, payments: DataFrame, run_ts: dt.datetime) ->
     dim = wh.read("dim_merchant")
     pairs = cut_lineage(fx.resolve_pairs(fx.date_pairs(restaged), dim))
     spans = fx.unmatched_spans(pairs)
-    placeholders = cut_lineage(fx.placeholder_rows(dim, spans, _first_run(restaged, runs, "merchant_id")))
+    placeholders = cut_lineage(fx.placeholder_rows(dim, spans, _first_run(restaged, "merchant_id")))
     if not placeholders.where(~F.col("is_new")).isEmpty():
         wh.write_version("dim_merchant", fx.apply_placeholders(dim, placeholders.where(~F.col("is_new")), run_ts), run_ts)
     new = placeholders.where("is_new")
     members["dim_merchant"] = fx.apply_placeholders(dim.limit(0), new, run_ts).join(new.select("merchant_pk", "run_day"), "merchant_pk")
+    members = {name: wh.stage_by_date(rows, "run_day") for name, rows in members.items()}
 
     whole_dim = dim.unionByName(members["dim_merchant"].drop("run_day"))
     resolved = fx.resolve_pairs(pairs.drop("merchant_fk"), fx.apply_placeholders(whole_dim, placeholders.where(~F.col("is_new")), run_ts))
     lookups = [
         wh.read(name).unionByName(members[name].drop("run_day")) for name in ("dim_payment_method", "dim_payment_status")
     ]
-    keyed = wh.stage_by_date(fx.attach_keys(restaged, resolved, *lookups))
+    keyed = wh.stage_by_date(fx.attach_keys(restaged, resolved, *lookups), "run_day")
     due = {name: {r["run_day"] for r in rows.select("run_day").distinct().collect()} for name, rows in members.items()}
+    loaded: set[dt.date] = set()
     for day, touched in dates.items():
+        of_day = F.col("run_day") == F.lit(day)
         for name, rows in members.items():
             if day in due[name]:
-                wh.add_rows(name, rows.where(F.col("run_day") == F.lit(day)).drop("run_day"), run_ts)
-        arrived = F.col("ingestion_date").isNull() | (F.col("ingestion_date") <= F.lit(day))
-        loaded = fx.fact_rows(keyed.where(F.col("payment_date").isin(touched) & arrived), run_ts)
+                wh.add_rows(name, rows.where(of_day).drop("run_day"), run_ts)
         with wh.one_commit():
-            wh.replace_fact_dates(loaded, written_at=run_ts, filled=touched)
+            wh.replace_fact_dates(fx.fact_rows(keyed.where(of_day), run_ts), written_at=run_ts, filled=touched, growing=loaded)
             wh.write_version("load_control", inc.advance_watermark(wh.read("load_control"), day), run_ts)
+        loaded.update(touched)
 
 
-def _first_run(restaged: DataFrame, runs: DataFrame, key: str) -> DataFrame:
-    """``(key, run_day)``: the first day whose run restages a row with that ``key``."""
-    seen = restaged.groupBy(key, "payment_date").agg(
-        F.min(F.coalesce("ingestion_date", F.lit(INITIAL_WATERMARK.date()))).alias("arrived")
-    )
-    return seen.join(F.broadcast(runs), "payment_date").where("run_day >= arrived").groupBy(key).agg(F.min("run_day").alias("run_day"))
+def _with_run_day(payments: DataFrame, runs: DataFrame) -> DataFrame:
+    """Distinct valid payments on the dates of ``runs``, with ``run_day``: the day whose run is the first to load the row.
+
+    That is the day it arrived, or the first run that touches its date if it was there before.
+    """
+    first = runs.groupBy("payment_date").agg(F.min("run_day").alias("run_day"))
+    restaged = validation.distinct_valid_payments(inc.restage(payments, first.select("payment_date")))
+    return restaged.join(F.broadcast(first), "payment_date").withColumn("run_day", F.greatest("run_day", "ingestion_date"))
+
+
+def _first_run(restaged: DataFrame, key: str) -> DataFrame:
+    """``(key, run_day)``: the first day whose run loads a row with that ``key``."""
+    return restaged.groupBy(key).agg(F.min("run_day").alias("run_day"))
 
 
-def _members_by_day(lookup: DataFrame, restaged: DataFrame, runs: DataFrame, column: str, key: str, name: str) -> DataFrame:
+def _members_by_day(lookup: DataFrame, restaged: DataFrame, column: str, key: str, name: str) -> DataFrame:
     """New members of a lookup with their keys and the day whose run adds them; a later day's keys are larger."""
-    new = _first_run(restaged, runs, column).withColumnRenamed(column, name).join(lookup, name, "left_anti")
+    new = _first_run(restaged, column).withColumnRenamed(column, name).join(lookup, name, "left_anti")
     return number_rows(new, ["run_day", name], max_key(lookup, key), key)
 
 

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.ngram_join import keep_one_of_each
 from tallyhouse.llm.tables import stored
+from tallyhouse.operators.incremental import read_watermark, seed_watermark
 from tallyhouse.operators.models import rejection_scores
 from tallyhouse.operators.reports import current_payments, latest_payments
 from tallyhouse.operators.scd2 import one_day_changes
 from tallyhouse.operators.validation import quarantine_payments
+from tallyhouse.plans.iterative_jobs import load_day_by_day
 from tallyhouse.plans.stream_jobs import stream_merchant_scorecard
 from tallyhouse.plans.warehouse import MERCHANT_CHANGE_SCHEMA, Warehouse
 from tallyhouse.schema import FACT_SCHEMA, MERCHANT_FEED_SCHEMA, PAYMENT_COLUMNS, PAYMENT_FEED_SCHEMA
@@ -103,3 +105,20 @@ def test_a_daily_merge_does_not_shuffle_the_dimension(spark):
     assert sorted((r.merchant_id, r.address, r.to_date.year) for r in changes.collect()) == [
         ("A", "1 St", 2024), ("A", "2 St", 2999), ("B", "3 St", 2999)
     ]
+
+
+def test_daily_fact_loads_write_each_payment_once(spark):
+    wh = Warehouse(spark, fresh_dir(spark, "warehouse"))
+    for name in ("load_control", "dim_payment_method", "dim_payment_status", "dim_merchant", "fact_payments"):
+        wh.create_if_missing(name)
+    wh.write_version("load_control", seed_watermark(wh.read("load_control")))
+    arrived = [None, *[DAY + dt.timedelta(days=i) for i in range(4)]]
+    rows = [(i, "A", Decimal(i), f"method {i}", "Approved", DAY, "C", day) for i, day in enumerate(arrived)]
+    load_day_by_day(wh, spark.createDataFrame(rows * 2, PAYMENT_FEED_SCHEMA), dt.datetime(2024, 4, 5))
+    written = spark.read.option("recursiveFileLookup", "true").parquet(wh.fact_path)
+    assert sorted(r.payment_id for r in written.collect()) == [0, 1, 2, 3, 4]
+    reopened = Warehouse(spark, wh.root)
+    assert sorted(r.payment_id for r in reopened.read_facts().collect()) == [0, 1, 2, 3, 4]
+    assert read_watermark(reopened.read("load_control")) == arrived[-1]
+    reopened.replace_fact_dates(reopened.read_facts().where("payment_id = 3"))
+    assert [r.payment_id for r in Warehouse(spark, wh.root).read_facts().collect()] == [3]
