@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.ngram_join import keep_one_of_each
 from tallyhouse.llm.tables import stored
+from tallyhouse.operators.facts import date_pairs, resolve_pairs
 from tallyhouse.operators.incremental import read_watermark, seed_watermark
 from tallyhouse.operators.models import rejection_scores
 from tallyhouse.operators.reports import current_payments, latest_payments
@@ -15,7 +16,7 @@ from tallyhouse.operators.validation import quarantine_payments
 from tallyhouse.plans.iterative_jobs import load_day_by_day
 from tallyhouse.plans.stream_jobs import stream_merchant_scorecard
 from tallyhouse.plans.warehouse import MERCHANT_CHANGE_SCHEMA, Warehouse
-from tallyhouse.schema import FACT_SCHEMA, MERCHANT_FEED_SCHEMA, PAYMENT_COLUMNS, PAYMENT_FEED_SCHEMA
+from tallyhouse.schema import FACT_SCHEMA, MERCHANT_DIM_SCHEMA, MERCHANT_FEED_SCHEMA, PAYMENT_COLUMNS, PAYMENT_FEED_SCHEMA
 from tallyhouse.session import fresh_dir
 
 DAY = dt.date(2024, 3, 1)
@@ -122,3 +123,15 @@ def test_daily_fact_loads_write_each_payment_once(spark):
     assert read_watermark(reopened.read("load_control")) == arrived[-1]
     reopened.replace_fact_dates(reopened.read_facts().where("payment_id = 3"))
     assert [r.payment_id for r in Warehouse(spark, wh.root).read_facts().collect()] == [3]
+
+
+def test_payments_are_read_once_to_find_their_merchant_versions(spark):
+    last, now = DAY + dt.timedelta(days=9), dt.datetime(2024, 3, 1)
+    versions = [(key, "M1", "a", "1 St", "555", None, start, last, now, now) for key, start in ((1, DAY), (2, DAY + dt.timedelta(days=5)))]
+    dim = stored(spark.createDataFrame(versions, MERCHANT_DIM_SCHEMA), "dim")
+    resolved = resolve_pairs(date_pairs(stored(payments(spark), "paid")), dim)
+    assert plan(resolved).count("FileScan parquet") == 2
+    found = {(r.merchant_id, (r.payment_date - DAY).days): r.merchant_fk for r in resolved.collect()}
+    assert len(found) == resolved.count()
+    assert all(key == (-1 if m != "M1" or day > 9 else 2 if day >= 5 else 1) for (m, day), key in found.items())
+    assert set(found.values()) == {-1, 1, 2}
